@@ -78,11 +78,13 @@ def _any(conds: list[Column]) -> Column:
 
 
 def _slot(rule: Rule) -> Column:
-    dim = F.col(rule.dimension).cast("string")
-    return F.when(
-        F.expr(rule.filter_expr),
-        F.struct(F.lit(rule.rule_id).cast("int").alias("rule_id"), dim.alias("dimension_id")),
+    # The predicate is parsed on its own, so its text cannot reach outside it;
+    # the slot struct is built from the rule id (an int) and a known column name.
+    slot = F.expr(
+        f"named_struct('rule_id', CAST({int(rule.rule_id)} AS INT), "
+        f"'dimension_id', CAST(`{rule.dimension}` AS STRING))"
     )
+    return F.when(F.expr(rule.filter_expr), slot)
 
 
 def _slots(rules: Sequence[Rule]) -> Column:

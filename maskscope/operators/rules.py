@@ -8,7 +8,9 @@ they count never leave the executors.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -167,16 +169,41 @@ class InvalidRulesError(ValueError):
         super().__init__(f"{len(self.problems)} rule(s) cannot be counted: {listed}")
 
 
+def predicate_problems(table: DataFrame, rules: list[Rule]) -> dict[int, str]:
+    """``predicate_problem`` for many rules of one table, analysing them together.
+
+    All predicates are analysed in one projection and one filter; only when
+    that fails is each rule analysed on its own to find the culprits.
+    """
+    if not rules:
+        return {}
+    try:
+        preds = [F.expr(r.filter_expr) for r in rules]
+        analysed = table.select(*[p.alias(f"p{i}") for i, p in enumerate(preds)])
+        types = [f.dataType for f in analysed.schema.fields]
+        table.where(reduce(operator.and_, preds)).schema
+    except Exception:
+        return {r.rule_id: why for r in rules if (why := predicate_problem(table, r))}
+    problems = {}
+    for r, t in zip(rules, types):
+        if not isinstance(t, T.BooleanType):
+            problems[r.rule_id] = "invalid_filter"
+        elif r.dimension is not None and r.dimension not in table.columns:
+            problems[r.rule_id] = "invalid_filter"
+    return problems
+
+
 def rule_problems(rules: list[Rule], events: dict[str, DataFrame]) -> dict[int, str]:
     """Every rule that cannot be counted, with the reason (status or predicate check)."""
     problems: dict[int, str] = {}
+    by_table: dict[str, list[Rule]] = {}
     for r in rules:
         if not r.active:
             problems[r.rule_id] = r.status
         elif r.table not in events:
             problems[r.rule_id] = "unknown_table"
         else:
-            why = predicate_problem(events[r.table], r)
-            if why:
-                problems[r.rule_id] = why
+            by_table.setdefault(r.table, []).append(r)
+    for table, trs in by_table.items():
+        problems.update(predicate_problems(events[table], trs))
     return problems
