@@ -120,3 +120,13 @@ def publisher_impressions_report(counts: DataFrame, site_lookup: DataFrame) -> D
 
 def publisher_clicks_report(counts: DataFrame, site_lookup: DataFrame) -> DataFrame:
     return publisher_report(counts, site_lookup, "click_log")
+
+
+def overview_by(counts: DataFrame, *keys: str) -> DataFrame:
+    """The overview columns (total, masked rate, bucket ratios) per group of ``keys``."""
+    return rollup(counts, *keys).select(
+        *keys,
+        "total",
+        ratio("masked", "total").alias("masked_rate"),
+        *bucket_ratios(),
+    )

@@ -68,3 +68,80 @@ def unknown_sites(impressions: DataFrame, clicks: DataFrame, site_lookup: DataFr
         .select("site_id", "impressions", "clicks", "masked")
         .orderBy(F.desc(F.col("impressions") + F.col("clicks")), "site_id")
     )
+
+
+def publisher_clusters(site_lookup: DataFrame) -> DataFrame:
+    """Connected components of site ids linked by a shared name (trimmed, lower-cased).
+
+    Label propagation over the bipartite id-name graph: each id starts with
+    its own id as label, and every round each name takes the smallest label
+    of its ids and each id the smallest label of its names. Rounds repeat
+    until no label changes (labels only decrease, so this ends after at most
+    the graph's diameter). Each round's labels are checkpointed to the
+    cluster's checkpoint folder, which cuts the lineage and survives the loss
+    of an executor.
+    """
+    from maskscope.sources.session import ensure_checkpoint_dir
+
+    spark = site_lookup.sparkSession
+    ensure_checkpoint_dir(spark)
+    nodes = site_lookup.select("site_id").distinct()
+    edges = (
+        site_lookup.where(F.col("site").isNotNull())
+        .select("site_id", F.lower(F.trim("site")).alias("name_key"))
+        .distinct()
+        .checkpoint()
+    )
+    labels = nodes.select("site_id", F.col("site_id").alias("label")).checkpoint()
+    while True:
+        name_min = edges.join(labels, "site_id").groupBy("name_key").agg(F.min("label").alias("name_label"))
+        via_names = edges.join(name_min, "name_key").groupBy("site_id").agg(F.min("name_label").alias("cand"))
+        updated = (
+            labels.join(via_names, "site_id", "left")
+            .select(
+                "site_id",
+                F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+                (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("changed"),
+            )
+            .checkpoint()
+        )
+        changed = updated.where("changed").count()
+        labels = updated.select("site_id", "label")
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        "site_id", F.col("label").alias("cluster_id"), "cluster_size"
+    )
+
+
+def merge_site_snapshot(store: DataFrame | None, snapshot: DataFrame, snapshot_date) -> DataFrame:
+    """Merge one dated snapshot of the lookup into a store keyed by (site_id, site).
+
+    Pairs seen before keep their first_seen; pairs in the snapshot get
+    last_seen = the snapshot date; in_latest marks pairs of this snapshot.
+    NULL names are a key value (compared null-safely). Snapshots are merged
+    in date order; merging the same snapshot again changes nothing.
+    """
+    day = F.lit(snapshot_date).cast("date")
+    snap = snapshot.select("site_id", "site").distinct().withColumn("seen", F.lit(True))
+    if store is None:
+        return snap.select(
+            "site_id", "site", day.alias("first_seen"), day.alias("last_seen"), F.lit(True).alias("in_latest")
+        )
+    s = store.alias("s")
+    n = snap.alias("n")
+    cond = (F.col("s.site_id") == F.col("n.site_id")) & F.col("s.site").eqNullSafe(F.col("n.site"))
+    joined = s.join(n, cond, "full_outer")
+    in_snap = F.col("n.seen").isNotNull()
+    return joined.select(
+        F.coalesce("s.site_id", "n.site_id").alias("site_id"),
+        F.when(in_snap, F.col("n.site")).otherwise(F.col("s.site")).alias("site"),
+        F.when(in_snap, F.least(F.coalesce("s.first_seen", day), day)).otherwise(F.col("s.first_seen")).alias(
+            "first_seen"
+        ),
+        F.when(in_snap, F.greatest(F.coalesce("s.last_seen", day), day)).otherwise(F.col("s.last_seen")).alias(
+            "last_seen"
+        ),
+        in_snap.alias("in_latest"),
+    )

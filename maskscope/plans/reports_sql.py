@@ -6,39 +6,42 @@ rule of that client, stacked with UNION ALL and counted once. The rule
 predicates below are the rule sheet's own text for that client's rules 1-11.
 """
 
-# Events each rule of client hadsys1 counts in the window, one SELECT per rule.
-HADSYS1_MATCHED_EVENTS = """
+_WINDOW = "time >= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-09 00:00:00+00'"
+
+# Events each rule of client hadsys1 counts, one SELECT per rule; {when} is the
+# time condition (the report window by default).
+HADSYS1_MATCHED_TEMPLATE = """
 client AS (SELECT min(client_id) AS client_id FROM advertiser WHERE lower(client_code) = 'hadsys1'),
 win_impression AS (SELECT * FROM impression_log WHERE client_id = (SELECT client_id FROM client)
-  AND time >= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-09 00:00:00+00'),
+  AND {when}),
 win_click AS (SELECT * FROM click_log WHERE client_id = (SELECT client_id FROM client)
-  AND time >= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-09 00:00:00+00'),
+  AND {when}),
 win_page_visit AS (SELECT * FROM page_visit_log WHERE client_id = (SELECT client_id FROM client)
-  AND time >= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-09 00:00:00+00'),
+  AND {when}),
 win_conversion AS (SELECT * FROM conversion_log WHERE client_id = (SELECT client_id FROM client)
-  AND time >= TIMESTAMPTZ '2024-03-08 00:00:00+00' AND time < TIMESTAMPTZ '2024-04-09 00:00:00+00'),
+  AND {when}),
 matched AS (
-  SELECT 1 AS rule_id, CAST(site_id AS VARCHAR) AS dimension_id, user_id, browser_version
+  SELECT 1 AS rule_id, CAST(site_id AS VARCHAR) AS dimension_id, user_id, browser_version, time
     FROM win_impression WHERE (campaign_id IN (500000, 500001, 500002))
-  UNION ALL SELECT 2, CAST(site_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 2, CAST(site_id AS VARCHAR), user_id, browser_version, time
     FROM win_impression WHERE (campaign_id IN (500003, 500004) OR creative_size_id = 7)
-  UNION ALL SELECT 3, CAST(site_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 3, CAST(site_id AS VARCHAR), user_id, browser_version, time
     FROM win_impression WHERE (creative_size_id BETWEEN 20 AND 24)
-  UNION ALL SELECT 4, CAST(site_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 4, CAST(site_id AS VARCHAR), user_id, browser_version, time
     FROM win_click WHERE (campaign_id IN (500000, 500001, 500002))
-  UNION ALL SELECT 5, CAST(creative_size_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 5, CAST(creative_size_id AS VARCHAR), user_id, browser_version, time
     FROM win_click WHERE (creative_size_id IN (1, 2))
-  UNION ALL SELECT 6, CAST(creative_size_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 6, CAST(creative_size_id AS VARCHAR), user_id, browser_version, time
     FROM win_click WHERE (creative_size_id BETWEEN 3 AND 5)
-  UNION ALL SELECT 7, CAST(page_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 7, CAST(page_id AS VARCHAR), user_id, browser_version, time
     FROM win_page_visit WHERE (page_url LIKE '%/home/%')
-  UNION ALL SELECT 8, CAST(page_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 8, CAST(page_id AS VARCHAR), user_id, browser_version, time
     FROM win_page_visit WHERE (page_id < 2000)
-  UNION ALL SELECT 9, activity_type, user_id, browser_version
+  UNION ALL SELECT 9, activity_type, user_id, browser_version, time
     FROM win_conversion WHERE (lower(activity_type) = 'purchase')
-  UNION ALL SELECT 10, activity_type, user_id, browser_version
+  UNION ALL SELECT 10, activity_type, user_id, browser_version, time
     FROM win_conversion WHERE (1 = 1)
-  UNION ALL SELECT 11, CAST(site_id AS VARCHAR), user_id, browser_version
+  UNION ALL SELECT 11, CAST(site_id AS VARCHAR), user_id, browser_version, time
     FROM win_click WHERE (campaign_id IN (500003, 500004))
 ),
 active_rules AS (
@@ -51,12 +54,12 @@ active_rules AS (
     AND channel_type IN ('Display', 'Paid Search', 'Hosted Tag', 'Conversions')
 ),
 tokens AS (
-  SELECT rule_id, dimension_id, coalesce(starts_with(user_id, '0-'), false) AS m,
+  SELECT rule_id, dimension_id, time, coalesce(starts_with(user_id, '0-'), false) AS m,
     browser_version AS raw, lower(browser_version) AS b
   FROM matched
 ),
 flagged AS (
-  SELECT rule_id, dimension_id, m,
+  SELECT rule_id, dimension_id, time, m,
     coalesce(contains(b, 'safari') OR contains(b, 'ios'), false) AS safari,
     coalesce(contains(b, 'chrome') OR contains(b, 'google'), false) AS chrome,
     coalesce(contains(b, 'mozilla') OR contains(b, 'firefox'), false) AS firefox,
@@ -98,6 +101,8 @@ counts AS (
 )
 """
 
+HADSYS1_MATCHED_EVENTS = HADSYS1_MATCHED_TEMPLATE.replace("{when}", _WINDOW)
+
 # Sums of the 20 counters, used by every report.
 _SUMS = """
     sum(total) AS total, sum(masked) AS masked,
@@ -177,3 +182,4 @@ FROM rolled ORDER BY publisher_share DESC, site"""
 
 PUBLISHER_IMPRESSIONS_REPORT_SQL = _publisher_sql("impression_log")
 PUBLISHER_CLICKS_REPORT_SQL = _publisher_sql("click_log")
+
