@@ -126,3 +126,8 @@ def attributable_conversions(spark: SparkSession, root: str | None) -> DataFrame
     """Share of conversions with a click of the same user in the 30 days before."""
     src = TableSource(spark, root)
     return U.attributable_conversions(src.read("conversion_log"), src.read("click_log"))
+
+
+def publisher_clusters(spark: SparkSession, root: str | None) -> DataFrame:
+    """Site ids grouped into clusters linked, transitively, by shared names."""
+    return S.publisher_clusters(TableSource(spark, root).site_lookup())

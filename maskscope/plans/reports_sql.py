@@ -183,3 +183,8 @@ FROM rolled ORDER BY publisher_share DESC, site"""
 PUBLISHER_IMPRESSIONS_REPORT_SQL = _publisher_sql("impression_log")
 PUBLISHER_CLICKS_REPORT_SQL = _publisher_sql("click_log")
 
+
+REPORT_EXPORT_SQL = f"""SELECT 'overview' AS report, count(*) AS rows FROM ({OVERVIEW_REPORT_SQL})
+UNION ALL SELECT 'channel_overview', count(*) FROM ({CHANNEL_OVERVIEW_REPORT_SQL})
+UNION ALL SELECT 'publisher_impressions', count(*) FROM ({PUBLISHER_IMPRESSIONS_REPORT_SQL})
+UNION ALL SELECT 'publisher_clicks', count(*) FROM ({PUBLISHER_CLICKS_REPORT_SQL})"""
