@@ -107,7 +107,7 @@ def _slots(rules: Sequence[Rule]) -> Column:
     return expr
 
 
-def _count_pass(
+def _slot_rows(
     events: DataFrame,
     rules: Sequence[Rule],
     window: DateWindow | None,
@@ -115,6 +115,7 @@ def _count_pass(
     full: bool,
     require_time: bool,
 ) -> DataFrame:
+    """One row per (event, matching rule): keys, rule_id, dimension_id and the flags."""
     clients = sorted({r.client_id for r in rules})
     cond = F.col("client_id").isin(*clients)
     if window is not None:
@@ -134,14 +135,54 @@ def _count_pass(
         *flags,
         F.explode(_slots(rules)).alias("slot"),
     )
-    matched = exploded.where(F.col("slot").isNotNull()).select(
+    return exploded.where(F.col("slot").isNotNull()).select(
         *keys.keys(),
         F.col("slot.rule_id").alias("rule_id"),
         F.col("slot.dimension_id").alias("dimension_id"),
         *flag_names,
     )
+
+
+def rule_slot_counts(
+    events: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    window: DateWindow | None = None,
+    keys: Mapping[str, Column] | None = None,
+    full: bool = True,
+    require_time: bool = True,
+) -> DataFrame | None:
+    """Counters per (rule_id, dimension_id, keys), without labels; None without usable rules.
+
+    The slot rows of every table and rule pass are stacked first and grouped
+    once, so the plan holds a single aggregation (which a streaming query
+    requires) and a single shuffle. Every (rule, dimension) group comes from
+    one table, so nothing is mixed.
+    """
+    keys = dict(keys or {})
+    usable = [r for r in rules if r.active and r.table in events]
+    if not usable:
+        return None
+    by_table: dict[str, list[Rule]] = {}
+    for r in usable:
+        by_table.setdefault(r.table, []).append(r)
+    parts = []
+    for table, trs in sorted(by_table.items()):
+        for i in range(0, len(trs), RULES_PER_SCAN):
+            parts.append(_slot_rows(events[table], trs[i : i + RULES_PER_SCAN], window, keys, full, require_time))
+    slots = reduce(DataFrame.unionByName, parts)
     aggs = counter_aggregates() if full else counter_aggregates()[:2]
-    return matched.groupBy("rule_id", "dimension_id", *keys.keys()).agg(*aggs)
+    return slots.groupBy("rule_id", "dimension_id", *keys.keys()).agg(*aggs)
+
+
+def attach_labels(counts: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = (), full: bool = True) -> DataFrame:
+    """Join the rule labels to unlabelled counts.
+
+    The label table has one row per collected rule, so its size is known to
+    be small and it is broadcast to the counts instead of shuffling them.
+    """
+    counter_cols = list(COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])
+    labels = F.broadcast(rules_frame(counts.sparkSession, list(rules)).select(*LABEL_COLUMNS))
+    return counts.join(labels, "rule_id").select(*LABEL_COLUMNS, "dimension_id", *keys, *counter_cols)
 
 
 def count_by_rules(
@@ -165,29 +206,13 @@ def count_by_rules(
     (all 20 with ``full``, else ``total`` and ``masked``).
     """
     keys = dict(keys or {})
-    usable = [r for r in rules if r.active and r.table in events]
-    spark = next(iter(events.values())).sparkSession
-    counter_cols = list(COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])
-    if not usable:
+    counts = rule_slot_counts(events, rules, window, keys, full, require_time)
+    if counts is None:
+        spark = next(iter(events.values())).sparkSession
+        counter_cols = list(COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])
         return _empty_counts(spark, keys, counter_cols, events)
-
-    by_table: dict[str, list[Rule]] = {}
-    for r in usable:
-        by_table.setdefault(r.table, []).append(r)
-    parts = []
-    for table, trs in sorted(by_table.items()):
-        for i in range(0, len(trs), RULES_PER_SCAN):
-            parts.append(
-                _count_pass(events[table], trs[i : i + RULES_PER_SCAN], window, keys, full, require_time)
-            )
-    counts = reduce(DataFrame.unionByName, parts)
-
-    # The label table has one row per collected rule, so its size is known to
-    # be small and it is broadcast to the counts instead of shuffling them.
-    labels = F.broadcast(rules_frame(spark, usable).select(*LABEL_COLUMNS))
-    return counts.join(labels, "rule_id").select(
-        *LABEL_COLUMNS, "dimension_id", *keys.keys(), *counter_cols
-    )
+    usable = [r for r in rules if r.active and r.table in events]
+    return attach_labels(counts, usable, list(keys), full)
 
 
 def _empty_counts(spark, keys, counter_cols, events) -> DataFrame:

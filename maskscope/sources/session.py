@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,23 @@ def scratch_root(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables or streaming checkpoints put them under
     this folder, so they survive the loss of an executor. It is read from the
-    session (``spark.checkpoint.dir`` or the context's checkpoint folder); a
-    machine-local temporary folder is never used in its place.
+    session (``spark.checkpoint.dir`` or the context's checkpoint folder). Only
+    a local-mode session without one (a development run or a test) gets a fresh
+    folder of its own; on a cluster a missing setting is an error, since a
+    machine-local folder is not visible to other executors.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if conf:
         return conf.rstrip("/")
     ctx = spark.sparkContext.getCheckpointDir()
     if ctx:
         return ctx.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="maskscope-run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return (spark.sparkContext.getCheckpointDir() or folder).rstrip("/")
     raise RuntimeError(
         "No checkpoint folder is set: set spark.checkpoint.dir to a folder shared by the cluster"
     )
