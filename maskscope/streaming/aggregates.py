@@ -41,7 +41,11 @@ class PublishedAggregate:
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
         previous = self.table.before(batch_id)
-        kept = previous.join(changed.select(*self.keys), self.keys, "left_anti")
+        # Keys may be NULL (a rule's dimension value can be missing), so the
+        # replaced keys are matched null-safely.
+        fresh = changed.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
+        same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(fresh[f"_new_{k}"]) for k in self.keys])
+        kept = previous.join(fresh, same_key, "left_anti")
         self.table.commit(batch_id, kept.unionByName(changed))
 
     def run(self, aggregate: DataFrame, query_name: str | None = None) -> None:
