@@ -17,6 +17,7 @@ from maskscope.functions.ratios import COUNTER_COLUMNS
 from maskscope.operators import reports as rep
 from maskscope.operators.clients import client_id_for_code, resolve_client
 from maskscope.operators.counts import DateWindow, count_by_rules
+from maskscope.operators.presentation import present_report
 from maskscope.operators.rules import (
     InvalidRulesError,
     Rule,
@@ -97,6 +98,13 @@ def publisher_clicks_report(
     return rep.publisher_clicks_report(counts, TableSource(spark, root).site_lookup())
 
 
+def overview_report_presented(
+    spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """The overview as people read it: labelled columns, grouped counts, whole percents."""
+    return present_report(overview_report(spark, root, client_code, start, end), "overview")
+
+
 def table_totals(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Counted events per event table spelling."""
     return rep.table_totals(client_counts(spark, root, client_code, start, end))
@@ -120,6 +128,8 @@ def run_masked_report(
     client_code: str = DEFAULT_CLIENT,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    fmt: str = "parquet",
+    presented: bool = False,
 ) -> dict[str, str]:
     """Count one client's rules over the window and write the four reports.
 
@@ -128,7 +138,13 @@ def run_masked_report(
     written once under the run folder and the four reports are derived from
     that copy, so each event table is scanned exactly once. Rerunning with the
     same arguments overwrites the same folders. Returns report name to path.
+
+    ``fmt`` is ``"parquet"`` or ``"csv"`` (with a header line); ``presented``
+    writes the labelled, formatted form of each report instead of raw values.
+    Each report is small, so it is written as one file in report order.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown report format {fmt!r}")
     src = TableSource(spark, root)
     window = DateWindow.of(start, end)
     client = resolve_client(src.advertiser(), src.advertiser_infra(), src.infra_server(), client_code).first()
@@ -154,7 +170,12 @@ def run_masked_report(
     paths = {}
     for name, df in reports.items():
         path = f"{folder}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        out = present_report(df, name) if presented else df
+        writer = out.coalesce(1).write.mode("overwrite")
+        if fmt == "csv":
+            writer.option("header", "true").csv(path)
+        else:
+            writer.parquet(path)
         paths[name] = path
     return paths
 

@@ -188,3 +188,31 @@ REPORT_EXPORT_SQL = f"""SELECT 'overview' AS report, count(*) AS rows FROM ({OVE
 UNION ALL SELECT 'channel_overview', count(*) FROM ({CHANNEL_OVERVIEW_REPORT_SQL})
 UNION ALL SELECT 'publisher_impressions', count(*) FROM ({PUBLISHER_IMPRESSIONS_REPORT_SQL})
 UNION ALL SELECT 'publisher_clicks', count(*) FROM ({PUBLISHER_CLICKS_REPORT_SQL})"""
+
+# The overview as people read it: grouped counts and whole percents, half up.
+_LABELS = [
+    ("safari", "Safari"),
+    ("chrome", "Chrome"),
+    ("firefox", "Firefox"),
+    ("microsoft_ie", "Microsoft IE"),
+    ("opera", "Opera"),
+    ("yandex", "Yandex"),
+    ("android", "Android"),
+    ("others", "Others"),
+    ("no_browser", "No Browser Info"),
+]
+
+
+def _pct(col: str) -> str:
+    return f"CAST(CAST(round(CAST({col} AS DECIMAL(20,12)) * 100, 0) AS BIGINT) AS VARCHAR) || '%'"
+
+
+OVERVIEW_REPORT_PRESENTED_SQL = (
+    "SELECT source_table AS \"Metric\", format('{:,}', total) AS \"Total Count\", "
+    + f"{_pct('masked_rate')} AS \"Masked %\", "
+    + ", ".join(
+        f"{_pct(f'{b}_share')} AS \"{label} Total%\", {_pct(f'{b}_masked_rate')} AS \"{label} Masked%\""
+        for b, label in _LABELS
+    )
+    + f" FROM ({OVERVIEW_REPORT_SQL})"
+)
