@@ -7,7 +7,8 @@ into the scan of whichever source is used.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -77,13 +78,22 @@ RULES_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TableSource:
-    """Reads named tables from ``root/<name>.parquet`` or, without a root, the catalog."""
+    """Reads named tables from ``root/<name>.parquet`` or, without a root, the catalog.
+
+    ``tables`` supplies DataFrames for some names directly, for inputs that
+    live elsewhere: the client registry and the site lookup usually sit in a
+    relational database, read with ``spark.read.jdbc`` (for a large lookup,
+    with the ``query`` option so the database itself removes duplicates).
+    """
 
     spark: SparkSession
     root: str | None = None
     database: str | None = None
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         if self.root is not None:
             return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
         qualified = f"{self.database}.{name}" if self.database else name

@@ -33,22 +33,35 @@ SEEN_SCHEMA = "source_table string, event_id bigint, kept_us long"
 SUMMARY_SCHEMA = "source_table string, rows_in bigint, rows_kept bigint"
 
 
-def kept_arrivals(arrivals: DataFrame, seen: DataFrame, memory_us: int, rounds: int) -> DataFrame:
+def kept_arrivals(
+    arrivals: DataFrame, seen: DataFrame, memory_us: int, rounds: int, held: list[DataFrame] | None = None
+) -> DataFrame:
     """(table, event id, arrival) of the arrivals to keep, given the ids remembered before.
 
     ``arrivals`` holds one row per distinct (table, event id, ``_i``) instant.
+    Each round keeps, per id, the first arrival past the memory of the last
+    kept one; the ids still pending shrink fast (most ids arrive once), so
+    each round's result is persisted and the loop stops as soon as nothing
+    is pending, instead of stacking ``rounds`` copies of the plan. The
+    persisted frames are appended to ``held``; the caller releases them once
+    the result has been used.
     """
+    held = held if held is not None else []
     pending = arrivals.select(*KEYS, "_i").join(seen, KEYS, "left").withColumnRenamed("kept_us", "_last")
     kept = []
     for _ in range(rounds):
         eligible = pending.where(F.col("_last").isNull() | (F.col("_i") - F.col("_last") > F.lit(memory_us)))
-        nxt = eligible.groupBy(*KEYS).agg(F.min("_i").alias("_k"))
+        nxt = eligible.groupBy(*KEYS).agg(F.min("_i").alias("_k")).persist()
         kept.append(nxt)
         pending = (
             pending.join(nxt, KEYS)
             .where(F.col("_i") > F.col("_k"))
             .select(*KEYS, "_i", F.col("_k").alias("_last"))
+            .persist()
         )
+        held += [nxt, pending]
+        if pending.isEmpty():
+            break
     out = kept[0]
     for k in kept[1:]:
         out = out.unionByName(k)
@@ -66,13 +79,14 @@ class StreamDedup:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_i", F.unix_micros("ingest_time")).persist()
+        held: list[DataFrame] = []
         try:
             span = rows.agg((F.max("_i") - F.min("_i")).alias("span")).first()["span"]
             rounds = 1 if span is None else int(span // self.memory_us) + 1
             # One row per arrival instant of an id: the first met at that instant.
             arrivals = rows.dropDuplicates([*KEYS, "_i"])
             seen = self.seen.before(batch_id)
-            keep = kept_arrivals(arrivals, seen, self.memory_us, rounds).persist()
+            keep = kept_arrivals(arrivals, seen, self.memory_us, rounds, held).persist()
             kept_rows = arrivals.join(keep, [*KEYS, "_i"], "left_semi")
             write_batch_output(kept_rows.drop("_i"), f"{self.folder}/kept", batch_id, ("source_table",))
 
@@ -100,6 +114,8 @@ class StreamDedup:
             self.seen.commit(batch_id, remembered)
             keep.unpersist()
         finally:
+            for df in held:
+                df.unpersist()
             rows.unpersist()
 
     def run(self, streams: Mapping[str, DataFrame]) -> None:

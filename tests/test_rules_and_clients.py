@@ -138,3 +138,12 @@ def test_client_id_for_code(registry):
 def test_client_code_collisions(registry):
     got = {r["code_key"]: (r["client_ids"], r["codes"]) for r in client_code_collisions(registry[0]).collect()}
     assert got == {"acme1": ([1, 2], ["ACME1", "acme1"]), "beta": ([3], [" beta "])}
+
+
+def test_table_source_takes_supplied_frames(spark, registry, tmp_path):
+    from maskscope.sources.tables import TableSource
+
+    adv, infra, servers = registry
+    src = TableSource(spark, str(tmp_path), tables={"advertiser": adv, "advertiser_infra": infra, "infra_server": servers})
+    rows = resolve_client(src.advertiser(), src.advertiser_infra(), src.infra_server(), "ACME1").collect()
+    assert [r["client_id"] for r in rows] == [1]
