@@ -106,7 +106,12 @@ def collect_rules(rules: DataFrame, client_ids: list[int] | None = None) -> list
     df = rules
     if client_ids is not None:
         df = df.where(F.col("client_id").isin(*client_ids))
-    rows = df.select(
+    return as_rules(rule_rows(df).collect())
+
+
+def rule_rows(rules: DataFrame) -> DataFrame:
+    """The rule sheet typed, with each rule's status: the fields of ``Rule``."""
+    return rules.select(
         F.col("rule_id").cast("int").alias("rule_id"),
         F.col("client_id").cast("bigint").alias("client_id"),
         "pixel_type",
@@ -115,7 +120,11 @@ def collect_rules(rules: DataFrame, client_ids: list[int] | None = None) -> list
         "source_table",
         "filter_expr",
         status_column().alias("status"),
-    ).collect()
+    )
+
+
+def as_rules(rows) -> list[Rule]:
+    """Collected ``rule_rows`` as ``Rule``s in rule-id order."""
     return sorted((Rule(**r.asDict()) for r in rows), key=lambda r: r.rule_id)
 
 

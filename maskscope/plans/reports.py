@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from maskscope.functions.ratios import COUNTER_COLUMNS
 from maskscope.operators import reports as rep
-from maskscope.operators.clients import client_id_for_code, resolve_client
+from maskscope.operators.clients import code_matches, resolve_client
 from maskscope.operators.counts import DateWindow, count_by_rules
 from maskscope.operators.presentation import present_report
 from maskscope.operators.rules import (
     InvalidRulesError,
     Rule,
+    as_rules,
     collect_rules,
     rule_problems,
+    rule_rows,
 )
 from maskscope.sources.session import new_run_folder
 from maskscope.sources.tables import TableSource
@@ -44,11 +46,16 @@ REPORT_NAMES = ("overview", "channel_overview", "publisher_impressions", "publis
 
 
 def client_rules(src: TableSource, client_code: str) -> tuple[int | None, list[Rule]]:
-    """The client id a code names in the advertiser table (lowest if several) and its rules."""
-    client_id = client_id_for_code(src.advertiser(), client_code)
-    if client_id is None:
+    """The client id a code names in the advertiser table (lowest if several) and its rules.
+
+    One small job: the lowest matching id (a single row, broadcast) is joined
+    to the rule sheet, so the id and its rules reach the driver together.
+    """
+    chosen = src.advertiser().where(code_matches(client_code)).agg(F.min("client_id").alias("client_id"))
+    rows = chosen.join(rule_rows(src.rules()), "client_id", "left").collect()
+    if not rows or rows[0]["client_id"] is None:
         return None, []
-    return client_id, collect_rules(src.rules(), [client_id])
+    return int(rows[0]["client_id"]), as_rules(r for r in rows if r["rule_id"] is not None)
 
 
 def client_counts(

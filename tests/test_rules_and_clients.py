@@ -147,3 +147,14 @@ def test_table_source_takes_supplied_frames(spark, registry, tmp_path):
     src = TableSource(spark, str(tmp_path), tables={"advertiser": adv, "advertiser_infra": infra, "infra_server": servers})
     rows = resolve_client(src.advertiser(), src.advertiser_infra(), src.infra_server(), "ACME1").collect()
     assert [r["client_id"] for r in rows] == [1]
+
+
+def test_client_rules_in_one_pass(spark, registry, sheet, tmp_path):
+    from maskscope.plans.reports import client_rules
+    from maskscope.sources.tables import TableSource
+
+    src = TableSource(spark, str(tmp_path), tables={"advertiser": registry[0], "channel_rules": sheet})
+    cid, rules = client_rules(src, "acme1")
+    assert cid == 1 and [r.rule_id for r in rules] == [1, 2, 3, 4, 5, 6, 7]
+    assert client_rules(src, "GAM") == (4, [])
+    assert client_rules(src, "nobody") == (None, [])
