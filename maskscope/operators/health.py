@@ -99,11 +99,11 @@ def client_scorecard(
     gaps = traffic_gaps(dict(events)).groupBy("client_id").agg(F.count(F.lit(1)).alias("gap_days"))
     rule_stats = _rule_stats(rules, usable, advertiser)
 
-    clients = advertiser.select("client_id", "client_code", "client_name").unionByName(
-        per_client.select("client_id", F.lit(None).cast("string").alias("client_code"), F.lit(None).cast("string").alias("client_name"))
-    ).groupBy("client_id").agg(F.max("client_code").alias("client_code"), F.max("client_name").alias("client_name"))
+    # Every registered client and every client with events; the per-client
+    # counters are used once, so each event table is scanned once for them.
     out = (
-        clients.join(per_client, "client_id", "left")
+        advertiser.select("client_id", "client_code", "client_name")
+        .join(per_client, "client_id", "full")
         .join(dups, "client_id", "left")
         .join(gaps, "client_id", "left")
         .join(rule_stats, "client_id", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,7 +134,13 @@ def user_id_format_audit(events: dict[str, DataFrame]) -> DataFrame:
 
 
 def traffic_gaps(events: dict[str, DataFrame]) -> DataFrame:
-    """Days without rows between a client's first and last day of traffic in a table."""
+    """Days without rows between a client's first and last day of traffic in a table.
+
+    The distinct (client, day) pairs are formed once; each day is paired with
+    the client's next day of traffic, and the days strictly between them are
+    the gaps. One branch per table, so each table is scanned once; the window
+    holds one client's days of traffic, whose number follows the time span.
+    """
 
     def build(name: str, df: DataFrame) -> DataFrame:
         days = (
@@ -142,10 +148,15 @@ def traffic_gaps(events: dict[str, DataFrame]) -> DataFrame:
             .select("client_id", utc_date("time").alias("d"))
             .distinct()
         )
-        spans = days.groupBy("client_id").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-        every = spans.select("client_id", F.explode(F.sequence("lo", "hi")).alias("d"))
-        return every.join(days, ["client_id", "d"], "left_anti").select(
-            "client_id", F.lit(name).alias("source_table"), F.col("d").alias("gap_date")
+        following = F.lead("d").over(Window.partitionBy("client_id").orderBy("d"))
+        return (
+            days.withColumn("next_d", following)
+            .where(F.col("next_d") > F.date_add("d", 1))
+            .select(
+                "client_id",
+                F.lit(name).alias("source_table"),
+                F.explode(F.sequence(F.date_add("d", 1), F.date_sub("next_d", 1))).alias("gap_date"),
+            )
         )
 
     return per_table(events, build)

@@ -50,9 +50,14 @@ def masked_rate_daily_change(events: dict[str, DataFrame], jump: float = 0.10) -
     )
 
 
-def masked_rate_rolling_7d(events: dict[str, DataFrame], days: int = 7) -> DataFrame:
-    """Rolling ``days``-day masked rate per table, for every date of its span."""
-    daily = daily_counts(events)
+def masked_rate_rolling_7d(
+    events: dict[str, DataFrame], days: int = 7, daily: DataFrame | None = None
+) -> DataFrame:
+    """Rolling ``days``-day masked rate per table, for every date of its span.
+
+    ``daily`` may hold ``daily_counts(events)`` already computed (stored).
+    """
+    daily = daily if daily is not None else daily_counts(events)
     spans = daily.groupBy("source_table").agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
     calendar = spans.select("source_table", F.explode(F.sequence("lo", "hi")).alias("event_date"))
     filled = calendar.join(daily, ["source_table", "event_date"], "left").select(
@@ -70,9 +75,11 @@ def masked_rate_rolling_7d(events: dict[str, DataFrame], days: int = 7) -> DataF
     ).withColumn("rate_7d", ratio("masked_7d", "events_7d"))
 
 
-def masked_rate_anomaly_days(events: dict[str, DataFrame], threshold: float = 3.0) -> DataFrame:
+def masked_rate_anomaly_days(
+    events: dict[str, DataFrame], threshold: float = 3.0, daily: DataFrame | None = None
+) -> DataFrame:
     """Days whose masked rate is more than ``threshold`` population deviations from the table mean."""
-    daily = daily_counts(events).withColumn("rate", ratio("masked", "events"))
+    daily = (daily if daily is not None else daily_counts(events)).withColumn("rate", ratio("masked", "events"))
     stats = daily.groupBy("source_table").agg(
         F.avg("rate").alias("mean"), F.stddev_pop("rate").alias("sd")
     )
@@ -84,7 +91,9 @@ def masked_rate_anomaly_days(events: dict[str, DataFrame], threshold: float = 3.
     )
 
 
-def masked_rate_forecast(events: dict[str, DataFrame], horizon: int = 7, history: int = 28) -> DataFrame:
+def masked_rate_forecast(
+    events: dict[str, DataFrame], horizon: int = 7, history: int = 28, daily: DataFrame | None = None
+) -> DataFrame:
     """Forecast each table's daily masked rate for the ``horizon`` days after its last day.
 
     Model: over the last ``history`` days, a least-squares linear trend of the
@@ -92,8 +101,9 @@ def masked_rate_forecast(events: dict[str, DataFrame], horizon: int = 7, history
     of each weekday. Fitted with plain aggregates (sums of x, y, xy, xx), so it
     runs as two small grouped aggregates; forecasts are clipped to [0, 1].
     Also reports the residual standard deviation as a rough error band.
+    ``daily`` may hold ``daily_counts(events)`` already computed (stored).
     """
-    daily = daily_counts(events).withColumn("rate", ratio("masked", "events"))
+    daily = (daily if daily is not None else daily_counts(events)).withColumn("rate", ratio("masked", "events"))
     last = daily.groupBy("source_table").agg(F.max("event_date").alias("last_date"))
     recent = (
         daily.join(F.broadcast(last), "source_table")

@@ -72,6 +72,26 @@ def client_counts(
     return count_by_rules(events, rules, DateWindow.of(start, end))
 
 
+def stored_counts(
+    spark: SparkSession,
+    root: str | None,
+    client_code: str = DEFAULT_CLIENT,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+) -> DataFrame:
+    """The counts table written once under the shared scratch folder and read back.
+
+    Reports that need a denominator (a table's or all display events) read the
+    counts twice. Left as one plan, column pruning makes the two branches'
+    aggregates differ, so Spark cannot reuse the shuffle and scans every event
+    table twice; the small stored copy is scanned twice instead. It also cuts
+    the lineage, so a lost executor does not send the reports back to the logs.
+    """
+    path = f"{new_run_folder(spark, 'counts')}"
+    client_counts(spark, root, client_code, start, end).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def rule_counts(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Events and masked events per rule and dimension value, with bucket counters."""
     return client_counts(spark, root, client_code, start, end).select(*COUNTS_COLUMNS)
@@ -86,14 +106,14 @@ def channel_overview_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per event table and channel, with channel shares."""
-    return rep.channel_overview_report(client_counts(spark, root, client_code, start, end))
+    return rep.channel_overview_report(stored_counts(spark, root, client_code, start, end))
 
 
 def publisher_impressions_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display impressions."""
-    counts = client_counts(spark, root, client_code, start, end)
+    counts = stored_counts(spark, root, client_code, start, end)
     return rep.publisher_impressions_report(counts, TableSource(spark, root).site_lookup())
 
 
@@ -101,7 +121,7 @@ def publisher_clicks_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display clicks."""
-    counts = client_counts(spark, root, client_code, start, end)
+    counts = stored_counts(spark, root, client_code, start, end)
     return rep.publisher_clicks_report(counts, TableSource(spark, root).site_lookup())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -58,3 +58,16 @@ def local_session(cores: int = 8, app: str = "maskscope") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
+
+
+def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write a small intermediate result under the scratch root and read it back.
+
+    Used where a job reads one derived table in several branches: Spark does
+    not share a scan between branches whose aggregates differ after column
+    pruning, so the large input would be read once per branch. The stored
+    copy is read instead, and its lineage no longer reaches the input.
+    """
+    path = new_run_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
