@@ -241,12 +241,10 @@ def registry_gaps(
 ) -> DataFrame:
     """Clients with events or rules that cannot be resolved to a reporting server."""
     counts = event_counts_by_client(events)
-    clients = (
-        counts.select("client_id")
-        .unionByName(rules.select(F.col("client_id").cast("bigint")))
-        .distinct()
-        .join(counts, "client_id", "left")
-    )
+    # Clients with events, rules or both; the event counts are used once, so
+    # each event table is scanned once.
+    rule_clients = rules.select(F.col("client_id").cast("bigint").alias("client_id")).distinct()
+    clients = counts.join(rule_clients, "client_id", "full").select("client_id", "events")
     has_client = advertiser.select("client_id").distinct().withColumn("has_client", F.lit(True))
     has_infra = infra.select("client_id").distinct().withColumn("has_infra", F.lit(True))
     resolved = (

@@ -123,8 +123,9 @@ def attributable_conversions(conversions: DataFrame, clicks: DataFrame, days: in
     [t - days, t]. Time is cut into buckets of ``days``: such a click lies in
     t's bucket (then the bucket's earliest click is <= t) or in the bucket
     before (then that bucket's latest click is >= t - days). Clicks are thus
-    reduced to a min and a max per (client, user, bucket) by a map-side
-    aggregate, and every conversion meets at most two of those rows: no
+    reduced, per (client, user, bucket), to the bucket's earliest click and
+    the previous bucket's latest click by one map-side aggregate, and every
+    conversion meets at most one of those rows: no
     click-conversion pairs are formed, so a heavy cookie costs linear work.
     """
     span = days * 86_400_000_000
@@ -137,20 +138,27 @@ def attributable_conversions(conversions: DataFrame, clicks: DataFrame, days: in
         "user_id",
         F.unix_micros("time").alias("t"),
     ).withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
+    # Each click counts toward its own bucket (earliest click) and the next one
+    # (latest click of the bucket before), so one aggregate over one scan of
+    # the clicks gives both per (client, user, bucket).
+    t = F.unix_micros("time")
+    b = F.floor(t / F.lit(span))
     click_buckets = (
         clicks.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
-        .select("client_id", "user_id", F.unix_micros("time").alias("t"))
-        .withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
+        .select(
+            "client_id",
+            "user_id",
+            F.inline(
+                F.array(
+                    F.struct(b.alias("bucket"), t.alias("first_t"), F.lit(None).cast("long").alias("prev_last_t")),
+                    F.struct((b + 1).alias("bucket"), F.lit(None).cast("long").alias("first_t"), t.alias("prev_last_t")),
+                )
+            ),
+        )
         .groupBy("client_id", "user_id", "bucket")
-        .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    )
-    same = click_buckets.select("client_id", "user_id", "bucket", "first_t")
-    prev = click_buckets.select(
-        "client_id", "user_id", (F.col("bucket") + 1).alias("bucket"), F.col("last_t").alias("prev_last_t")
-    )
-    joined = conv.join(same, ["client_id", "user_id", "bucket"], "left").join(
-        prev, ["client_id", "user_id", "bucket"], "left"
+        .agg(F.min("first_t").alias("first_t"), F.max("prev_last_t").alias("prev_last_t"))
     )
+    joined = conv.join(click_buckets, ["client_id", "user_id", "bucket"], "left")
     attributable = F.coalesce(
         (F.col("first_t") <= F.col("t")) | (F.col("prev_last_t") >= F.col("t") - F.lit(span)), F.lit(False)
     )
