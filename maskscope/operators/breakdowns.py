@@ -119,6 +119,17 @@ def masked_rate_by_creative_size(impressions: DataFrame, clicks: DataFrame) -> D
     )
 
 
+def masked_rate_by_placement(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per client, placement (NULL a group) and table: which ad slots lose cookie ids."""
+    return per_table(
+        {"impression_log": impressions, "click_log": clicks},
+        lambda name, df: masked_counts(
+            df,
+            {"client_id": F.col("client_id"), "placement_id": F.col("placement_id"), "source_table": F.lit(name)},
+        ),
+    )
+
+
 def masked_rate_by_page(page_visits: DataFrame) -> DataFrame:
     return masked_counts(page_visits, {"client_id": F.col("client_id"), "page_id": F.col("page_id")})
 

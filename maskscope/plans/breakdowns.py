@@ -51,6 +51,12 @@ def masked_rate_by_creative_size(spark: SparkSession, root: str | None) -> DataF
     return B.masked_rate_by_creative_size(src.read("impression_log"), src.read("click_log"))
 
 
+def masked_rate_by_placement(spark: SparkSession, root: str | None) -> DataFrame:
+    """Masked-id rate per client and placement on impressions and clicks."""
+    src = TableSource(spark, root)
+    return B.masked_rate_by_placement(src.read("impression_log"), src.read("click_log"))
+
+
 def masked_rate_by_page(spark: SparkSession, root: str | None) -> DataFrame:
     """Masked-id rate per client and advertiser page on hosted-tag visits."""
     return B.masked_rate_by_page(TableSource(spark, root).read("page_visit_log"))

@@ -84,6 +84,12 @@ MASKED_RATE_BY_CREATIVE_SIZE_SQL = f"""WITH ev AS (
 )
 SELECT source_table, creative_size_id, {MASKED_COUNTERS} FROM ev GROUP BY ALL"""
 
+MASKED_RATE_BY_PLACEMENT_SQL = f"""WITH ev AS (
+  SELECT client_id, placement_id, 'impression_log' AS source_table, user_id FROM impression_log
+  UNION ALL SELECT client_id, placement_id, 'click_log', user_id FROM click_log
+)
+SELECT client_id, placement_id, source_table, {MASKED_COUNTERS} FROM ev GROUP BY ALL"""
+
 MASKED_RATE_BY_PAGE_SQL = f"""SELECT client_id, page_id, {MASKED_COUNTERS}
 FROM page_visit_log GROUP BY ALL"""
 
