@@ -96,6 +96,16 @@ def country_key(code: str | Column = "country_code") -> Column:
     return F.when(c.isNull() | (c == ""), F.lit("UNKNOWN")).otherwise(c)
 
 
+# Scheme, optional user info, then the host up to the port, path, query or fragment.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def url_host_key(url: str | Column) -> Column:
+    """Lower-cased host of a URL; NULL, blank or unparseable URLs become ``UNKNOWN``."""
+    host = F.lower(F.regexp_extract(F.col(url) if isinstance(url, str) else url, URL_HOST_PATTERN, 1))
+    return F.when(host.isNull() | (host == ""), F.lit("UNKNOWN")).otherwise(host)
+
+
 def masked_rate_by_country(impressions: DataFrame) -> DataFrame:
     return masked_counts(impressions, {"country": country_key()})
 
@@ -130,6 +140,16 @@ def masked_rate_by_placement(impressions: DataFrame, clicks: DataFrame) -> DataF
     )
 
 
+def masked_rate_by_referrer_host(impressions: DataFrame, page_visits: DataFrame) -> DataFrame:
+    """Per referring host and table: which traffic sources arrive without a cookie id."""
+    return per_table(
+        {"impression_log": impressions, "page_visit_log": page_visits},
+        lambda name, df: masked_counts(
+            df, {"source_table": F.lit(name), "referrer_host": url_host_key("referrer_url")}
+        ),
+    )
+
+
 def masked_rate_by_page(page_visits: DataFrame) -> DataFrame:
     return masked_counts(page_visits, {"client_id": F.col("client_id"), "page_id": F.col("page_id")})
 

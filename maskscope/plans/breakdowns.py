@@ -57,6 +57,12 @@ def masked_rate_by_placement(spark: SparkSession, root: str | None) -> DataFrame
     return B.masked_rate_by_placement(src.read("impression_log"), src.read("click_log"))
 
 
+def masked_rate_by_referrer_host(spark: SparkSession, root: str | None) -> DataFrame:
+    """Masked-id rate per referring host of impressions and page visits."""
+    src = TableSource(spark, root)
+    return B.masked_rate_by_referrer_host(src.read("impression_log"), src.read("page_visit_log"))
+
+
 def masked_rate_by_page(spark: SparkSession, root: str | None) -> DataFrame:
     """Masked-id rate per client and advertiser page on hosted-tag visits."""
     return B.masked_rate_by_page(TableSource(spark, root).read("page_visit_log"))

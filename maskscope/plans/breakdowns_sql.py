@@ -90,6 +90,19 @@ MASKED_RATE_BY_PLACEMENT_SQL = f"""WITH ev AS (
 )
 SELECT client_id, placement_id, source_table, {MASKED_COUNTERS} FROM ev GROUP BY ALL"""
 
+MASKED_RATE_BY_REFERRER_HOST_SQL = f"""WITH ev AS (
+  SELECT 'impression_log' AS source_table, referrer_url, user_id FROM impression_log
+  UNION ALL SELECT 'page_visit_log', referrer_url, user_id FROM page_visit_log
+),
+h AS (
+  SELECT source_table, user_id,
+    lower(regexp_extract(referrer_url, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)) AS host
+  FROM ev
+)
+SELECT source_table, CASE WHEN host IS NULL OR host = '' THEN 'UNKNOWN' ELSE host END AS referrer_host,
+  {MASKED_COUNTERS}
+FROM h GROUP BY ALL"""
+
 MASKED_RATE_BY_PAGE_SQL = f"""SELECT client_id, page_id, {MASKED_COUNTERS}
 FROM page_visit_log GROUP BY ALL"""
 

@@ -1,4 +1,4 @@
-"""Truth tables of the masked flag and the nine browser buckets."""
+"""Truth tables of the masked flag, the nine browser buckets and the referrer host."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from maskscope.functions.flags import BUCKETS, bucket_flags, bucket_names, masked_flag, utc_date, utc_hour
+from maskscope.operators.breakdowns import url_host_key
 
 # Browser strings and the buckets each must land in. Buckets overlap, tokens are
 # bare case-insensitive substrings, and nothing is trimmed.
@@ -88,3 +89,26 @@ def test_flags_are_builtin_expressions(browsers):
     plan = browsers.select(*bucket_flags().values(), masked_flag(F.lit("0-x"))).select(F.lit(1))._jdf
     text = plan.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
+
+
+# Referrer URLs (made up for the test) and the host each groups under.
+REFERRER_CASES = [
+    ("https://harbordaily.example/home/0.html?utm_0=a&utm_1=b", "harbordaily.example"),
+    ("HTTP://News.Example.ORG", "news.example.org"),
+    ("https://user:secret@shop.example:8443/cart", "shop.example"),
+    ("https://site.example?ref=x", "site.example"),
+    ("https://site.example#top", "site.example"),
+    ("android-app://com.example.app/path", "com.example.app"),
+    ("www.example.com/page", "UNKNOWN"),
+    ("/relative/path", "UNKNOWN"),
+    ("https:///no-host", "UNKNOWN"),
+    ("", "UNKNOWN"),
+    ("   ", "UNKNOWN"),
+    (None, "UNKNOWN"),
+]
+
+
+def test_referrer_host_key(spark):
+    df = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(REFERRER_CASES)], "i INT, url STRING")
+    got = dict(df.select("i", url_host_key("url").alias("host")).collect())
+    assert [got[i] for i in range(len(REFERRER_CASES))] == [h for _, h in REFERRER_CASES]
