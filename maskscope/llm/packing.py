@@ -12,8 +12,10 @@ deals the pieces of each length out to the places the plan has for it.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,15 +30,16 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
 SOLVER_STEPS = 300
-CACHED_WORDS = 500_000  # per task; then the cache starts anew
+CACHED_WORDS = 1_500_000  # per Python worker; then the cache starts anew
 PIECES_PER_SLICE = 100_000  # pieces of equal length that one task numbers
 
 
 class WordEncoder:
     """Token ids of whole texts, encoded word by word.
 
-    The tokenizer drops white space and joins no characters across it, so the
-    ids of a text are those of its words in a row, and each word is encoded once.
+    The tokenizer ignores case, drops white space and joins no characters
+    across it, so the ids of a text are those of its words in a row, and each
+    word is encoded once.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,18 +48,24 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
+        split = [t.lower().replace(b"\n", b" ").decode().split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list({w for words in split for w in words}.difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The worker's encoder, kept from task to task with the words it knows."""
+    return WordEncoder(vocabulary)
+
+
 def combinations(window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ways to fill the window with ``times`` pieces of one length and one piece of another (0: none)."""
     length = np.repeat(np.arange(1, window), window // np.arange(1, window))
@@ -149,10 +158,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     names = ["start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for batch in rows_of(batches):
             rows, origin = [], []
-            for i, ids in enumerate(encoder.encode([t.decode("utf-8") for t in batch.column(1).to_pylist()])):
+            for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 ids += end
                 for at in range(0, len(ids), 4 * WINDOW):
                     piece = ids[at : at + 4 * WINDOW]
