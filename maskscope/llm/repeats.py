@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +33,11 @@ from maskscope.llm.text import as_bytes, read_table
 LENGTH = 50  # bytes of a repeated string
 ANCHOR = 16  # bytes hashed for an anchor
 BLOCK_BYTES = 4 << 20
-SUFFIX_BYTES = 4 << 20  # of passages sorted at a time, unless one anchor has more
+SUFFIX_BYTES = 8 << 20  # of passages sorted at a time, unless one anchor has more
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LATE = np.iinfo(np.int64).max
 
-_MESSAGE = "block long, shard long, anchors array<long>, passages array<binary>, numbers array<long>, firsts array<long>, lows array<long>, highs array<long>"
+_MESSAGE = "block long, shard long, anchors array<int>, passages array<binary>, numbers array<int>, firsts array<long>, lows array<int>, highs array<int>"
 
 
 def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -47,8 +48,8 @@ def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.
 def _message(**columns: pa.Array) -> pa.Table:
     """A table of the blocks' and shards' common message format; columns not given are null."""
     n = len(next(iter(columns.values())))
-    kinds = {name: pa.list_(pa.int64()) for name in ("anchors", "numbers", "firsts", "lows", "highs")}
-    kinds |= {"block": pa.int64(), "shard": pa.int64(), "passages": pa.list_(pa.binary())}
+    kinds = {name: pa.list_(pa.int32()) for name in ("anchors", "numbers", "lows", "highs")}
+    kinds |= {"block": pa.int64(), "shard": pa.int64(), "passages": pa.list_(pa.binary()), "firsts": pa.list_(pa.int64())}
     names = [part.split()[0] for part in _MESSAGE.split(", ")]
     return pa.table({name: columns.get(name, pa.nulls(n, kinds[name])) for name in names})
 
@@ -58,6 +59,24 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([p.to_numpy(zero_copy_only=False) for p in parts]) if parts else np.zeros(0, np.int64)
 
 
+def _sizes(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([np.diff(chunk.offsets.to_numpy()) for chunk in table.column(column).chunks])
+
+
+def _sent(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Anchors as sent to a shard or back: the shard's number is the rest of the key."""
+    return (keys // np.uint64(n_shards)).astype(np.uint32).view(np.int32)
+
+
+def _shared_anchors(told: pa.Table, n_shards: int) -> np.ndarray:
+    """The anchors that the shards told a block."""
+    told = told.filter(pa.compute.is_valid(told.column("anchors")))
+    if not told.num_rows:
+        return np.zeros(0, np.uint64)
+    shards = np.repeat(told.column("shard").to_numpy(), _sizes(told, "anchors")).astype(np.uint64)
+    return _flat(told, "anchors").view(np.uint32).astype(np.uint64) * np.uint64(n_shards) + shards
+
+
 def anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each position, the anchor of the string starting there; none if it would cross one of ``ends``."""
     words = words_at(data)
@@ -88,7 +107,7 @@ class Block:
     stops: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> Block:
+    def of(cls, table: pa.Table, n_shards: int) -> Block:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = table.column("text").to_pylist()
         data = np.frombuffer(b"".join(texts), np.uint8)
@@ -101,7 +120,9 @@ class Block:
         starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         stops = np.append(starts[1:], len(found))
         real = found[starts] != _NONE
-        return cls(table, data, ends, found[starts][real], starts[real], stops[real])
+        # 32 bits beside the shard's number: enough to tell a shard's anchors apart at any size of the input.
+        keys = found[starts][real] % np.uint64(n_shards << 32)
+        return cls(table, data, ends, keys, starts[real], stops[real])
 
     def shared_passages(self, shared: np.ndarray) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
         """Distinct passages under ``shared`` anchors by number, with their anchors, and each stretch's place and number."""
@@ -129,7 +150,7 @@ def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def list_anchors(table: pa.Table, n_shards: int) -> pa.Table:
     """A block's anchors for each shard; those in several of its documents come twice."""
-    block = Block.of(table)
+    block = Block.of(table, n_shards)
     docs = np.searchsorted(block.ends, block.starts, side="right")
     ids = block.table.column("doc_id").to_numpy()[docs]
     order = np.lexsort((ids, block.keys))
@@ -142,26 +163,30 @@ def list_anchors(table: pa.Table, n_shards: int) -> pa.Table:
     return _message(
         block=pa.array(np.full(len(present), table.column("block")[0].as_py()), pa.int64()),
         shard=pa.array(present, pa.int64()),
-        anchors=_lists(keys[order].view(np.int64), sizes, pa.int64()),
+        anchors=_lists(_sent(keys[order], n_shards), sizes, pa.int32()),
     )
 
 
 def find_shared(table: pa.Table) -> pa.Table:
     """Tell each block which of its anchors other documents have too."""
     keys = _flat(table, "anchors")
-    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in table.column("anchors").chunks])
+    sizes = _sizes(table, "anchors")
     found, where, n = np.unique(keys, return_inverse=True, return_counts=True)
     several = n[where] > 1
     kept = np.add.reduceat(several.astype(np.int64), np.cumsum(sizes) - sizes)
-    return _message(block=table.column("block").combine_chunks(), anchors=_lists(keys[several], kept, pa.int64()))
+    return _message(
+        block=table.column("block").combine_chunks(),
+        shard=table.column("shard").combine_chunks(),
+        anchors=_lists(keys[several], kept, pa.int32()),
+    )
 
 
 def send_passages(table: pa.Table, told: pa.Table, n_shards: int) -> pa.Table:
     """A block's passages around shared anchors, each once, with the smallest id that has it."""
     if not table.num_rows or not told.num_rows:
         return _message(block=pa.array([], pa.int64()))
-    block = Block.of(table)
-    passages, keys, picked, numbers = block.shared_passages(_flat(told, "anchors").astype(np.int64).view(np.uint64))
+    block = Block.of(table, n_shards)
+    passages, keys, picked, numbers = block.shared_passages(_shared_anchors(told, n_shards))
     _, firsts = block.first_ids(picked, numbers)
     at = np.unique(numbers, return_index=True)[1] if len(numbers) else numbers
     order, present, sizes = _by_shard((keys[at] % np.uint64(n_shards)).astype(np.int64))
@@ -169,9 +194,9 @@ def send_passages(table: pa.Table, told: pa.Table, n_shards: int) -> pa.Table:
     return _message(
         block=pa.array(np.full(len(present), table.column("block")[0].as_py()), pa.int64()),
         shard=pa.array(present, pa.int64()),
-        anchors=_lists(keys[at][order].view(np.int64), sizes, pa.int64()),
+        anchors=_lists(_sent(keys[at][order], n_shards), sizes, pa.int32()),
         passages=_lists([texts[i] for i in order.tolist()], sizes, pa.binary()),
-        numbers=_lists(order, sizes, pa.int64()),
+        numbers=_lists(order, sizes, pa.int32()),
         firsts=_lists(firsts[order], sizes, pa.int64()),
     )
 
@@ -197,7 +222,7 @@ def compare_passages(table: pa.Table) -> pa.Table:
     """Sort a shard's suffixes and tell each block which strings of its passages start in an earlier document."""
     texts, keys = _flat(table, "passages"), _flat(table, "anchors").astype(np.int64)
     firsts, numbers = _flat(table, "firsts").astype(np.int64), _flat(table, "numbers").astype(np.int64)
-    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in table.column("passages").chunks])
+    sizes = _sizes(table, "passages")
     blocks = np.repeat(table.column("block").to_numpy(), sizes)
     rows: list[np.ndarray] = []
     order = np.argsort(keys, kind="stable")
@@ -227,9 +252,9 @@ def compare_passages(table: pa.Table) -> pa.Table:
     found = found[order]
     return _message(
         block=pa.array(present, pa.int64()),
-        numbers=_lists(numbers[found[:, 0]], sizes, pa.int64()),
-        lows=_lists(found[:, 1], sizes, pa.int64()),
-        highs=_lists(found[:, 2], sizes, pa.int64()),
+        numbers=_lists(numbers[found[:, 0]], sizes, pa.int32()),
+        lows=_lists(found[:, 1], sizes, pa.int32()),
+        highs=_lists(found[:, 2], sizes, pa.int32()),
     )
 
 
@@ -254,14 +279,14 @@ def _described(ids: pa.Array, texts: list[bytes], spans: list[np.ndarray]) -> pa
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: bigint, end: bigint>>, kept_sha256 string"
 
 
-def cut_block(table: pa.Table, told: pa.Table) -> pa.Table:
+def cut_block(table: pa.Table, told: pa.Table, n_shards: int) -> pa.Table:
     """Remove from a block's documents every byte of a string that starts in an earlier one."""
     if not table.num_rows:
         return _described(pa.array([], pa.int64()), [], [])
-    block = Block.of(table)
+    block = Block.of(table, n_shards)
     removed = np.zeros(len(block.data) + 1, np.int64)
     if told.num_rows:
-        _, _, picked, numbers = block.shared_passages(_flat(told, "anchors").astype(np.int64).view(np.uint64))
+        _, _, picked, numbers = block.shared_passages(_shared_anchors(told, n_shards))
         ids, firsts = block.first_ids(picked, numbers)
         starts, stops = block.starts[picked], block.stops[picked]
         # A document that isn't the block's first with this passage loses all of it.
@@ -313,7 +338,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     )
     answers = sent.groupBy("shard").applyInArrow(compare_passages, _MESSAGE)
     told = shared.unionByName(answers)
-    cut = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut_block, _RESULT)
+    cut = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(lambda t, told: cut_block(t, told, n), _RESULT)
     return cut.unionByName(texts.where("doc_id IS NULL").mapInArrow(_untouched, _RESULT))
 
 

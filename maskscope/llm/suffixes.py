@@ -9,6 +9,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_PLACE = np.int32  # strings are shorter than 2 GiB
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one little-endian number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(16, np.uint8)])
@@ -34,8 +37,9 @@ class _Sorter:
 
     def __init__(self, data: np.ndarray):
         self.data, self.smaller = data, _smaller_types(data)
-        self.leftmost = np.flatnonzero(self.smaller[1:] & ~self.smaller[:-1]) + 1
+        self.leftmost = (np.flatnonzero(self.smaller[1:] & ~self.smaller[:-1]) + 1).astype(_PLACE)
         sizes = np.bincount(data, minlength=256)
+        self.values = np.flatnonzero(sizes).tolist()
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
         self.larger_ends = self.starts + np.bincount(data[~self.smaller], minlength=256)
@@ -56,20 +60,20 @@ class _Sorter:
 
     def induce(self, leftmost: np.ndarray) -> np.ndarray:
         """The order of all suffixes, given that of the leftmost smaller ones."""
-        order = np.zeros(len(self.data), np.int64)
+        order = np.zeros(len(self.data), _PLACE)
         values = self.data[leftmost]
         by_value = leftmost[np.argsort(values, kind="stable")]
         seeds = np.split(by_value, np.cumsum(np.bincount(values, minlength=256))[:-1])
         free = self.starts.copy()
-        self._place(order, np.array([len(self.data)]), free, 1)
-        for value in range(256):
+        self._place(order, np.array([len(self.data)], _PLACE), free, 1)
+        for value in self.values:
             done = self.starts[value]
             while done < free[value]:
                 batch, done = order[done : free[value]].copy(), free[value]
                 self._place(order, batch, free, 1)
             self._place(order, seeds[value], free, 1)
         free = self.ends.copy()
-        for value in range(255, -1, -1):
+        for value in reversed(self.values):
             done = self.ends[value]
             while done > free[value]:
                 batch, done = order[free[value] : done][::-1].copy(), free[value]
@@ -79,8 +83,8 @@ class _Sorter:
 
     def name_substrings(self, order: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Ranks of the substrings between leftmost smaller suffixes, in text order; equal ones share a rank."""
-        number = np.full(len(self.data), -1)
-        number[self.leftmost] = np.arange(len(self.leftmost))
+        number = np.full(len(self.data), -1, _PLACE)
+        number[self.leftmost] = np.arange(len(self.leftmost), dtype=_PLACE)
         found = number[order]
         found = found[found >= 0]
         lengths = np.append(np.diff(self.leftmost) + 1, len(self.data) + 1)
@@ -133,7 +137,7 @@ def repeats_previous(order: np.ndarray, words: np.ndarray, depth: int) -> np.nda
     This is the permuted array of common prefixes, cut off at ``depth``.
     """
     n = len(order)
-    before = np.zeros(n, np.int64)
+    before = np.zeros(n, _PLACE)
     before[order[1:]] = order[:-1]
     same = np.ones(n, bool)
     same[order[:1]] = False
