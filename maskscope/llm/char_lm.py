@@ -25,7 +25,7 @@ ORDER = 5  # bytes of the longest n-gram
 HASHES = 16777213  # the largest prime below 2^24
 NO_CONTEXT = float(np.log(1 / 256))  # every byte alike
 BLOCK = 1 << 20  # bytes of text handled at a time
-HELD_NGRAMS = 2_000_000  # distinct n-grams a task gathers before it passes them on
+HELD_NGRAMS = 1_000_000  # distinct n-grams a task gathers before it passes them on
 
 
 def ngrams(text: bytes, order: int = ORDER) -> np.ndarray:
