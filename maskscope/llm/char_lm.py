@@ -24,8 +24,8 @@ from maskscope.llm.text import checkpointed, rows_of
 ORDER = 5  # bytes of the longest n-gram
 HASHES = 16777213  # the largest prime below 2^24
 NO_CONTEXT = float(np.log(1 / 256))  # every byte alike
-BLOCK = 1 << 20  # bytes of text handled at a time
-HELD_NGRAMS = 1_000_000  # distinct n-grams a task gathers before it passes them on
+BLOCK = 1 << 18  # bytes of text handled at a time
+HELD_NGRAMS = 300_000  # distinct n-grams a task gathers before it passes them on
 
 
 def ngrams(text: bytes, order: int = ORDER) -> np.ndarray:
@@ -68,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in _pieces(text):
                 waiting.setdefault(label, []).append(ngrams(piece))
         for label in list(waiting):
-            if sum(map(len, waiting[label])) > 2 * BLOCK:
+            if sum(map(len, waiting[label])) > 4 * BLOCK:
                 settle(label)
                 if len(held[label][0][0]) > HELD_NGRAMS:
                     yield rows(label)

@@ -30,7 +30,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
 SOLVER_STEPS = 300
-CACHED_WORDS = 600_000  # per Python worker; then the cache starts anew
+CACHED_WORDS = 300_000  # per Python worker; then the cache starts anew
 PIECES_PER_SLICE = 100_000  # pieces of equal length that one task numbers
 
 

@@ -33,7 +33,7 @@ from maskscope.llm.text import as_bytes, read_table
 LENGTH = 50  # bytes of a repeated string
 ANCHOR = 16  # bytes hashed for an anchor
 BLOCK_BYTES = 4 << 20
-SUFFIX_BYTES = 8 << 20  # of passages sorted at a time, unless one anchor has more
+SUFFIX_BYTES = 2 << 20  # of passages sorted at a time, unless one anchor has more; small enough for a CPU cache
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LATE = np.iinfo(np.int64).max
 

@@ -37,7 +37,7 @@ def text_key(column: str = "text") -> Column:
     return F.xxhash64(column)
 
 
-def rows_of(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def rows_of(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into short ones, so that Python holds few texts at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
