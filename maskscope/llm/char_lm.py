@@ -11,7 +11,7 @@ mean of their log probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +47,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool]) -> Iterator[pa.RecordBatch]:
     """Add up the n-grams of a partition per label before they are shuffled."""
     waiting: dict[str, list[np.ndarray]] = {}
     held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -65,7 +65,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in rows_of(batches):
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for piece in _pieces(text):
+            for piece in _pieces(text) if counts(text) else ():
                 waiting.setdefault(label, []).append(ngrams(piece))
         for label in list(waiting):
             if sum(map(len, waiting[label])) > 4 * BLOCK:
@@ -78,9 +78,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(label)
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(label, ngram, n) over every row of (label string, text binary)."""
-    counted = texts.select("label", "text").mapInArrow(_count, "label string, ngram long, n long")
+def count_ngrams(texts: DataFrame, counts: Callable[[bytes], bool] = bool) -> DataFrame:
+    """(label, ngram, n) over every row of (label string, text binary) whose text ``counts``."""
+    counted = texts.select("label", "text").mapInArrow(lambda rows: _count(rows, counts), "label string, ngram long, n long")
     return counted.groupBy("label", "ngram").agg(F.sum("n").alias("n"))
 
 
@@ -156,9 +156,9 @@ class CharModels:
     order: int = ORDER
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> CharModels:
-        """Learn one model per label from every row of (label string, text binary)."""
-        table = estimate(checkpointed(count_ngrams(texts))).toArrow()
+    def fit(cls, texts: DataFrame, counts: Callable[[bytes], bool] = bool) -> CharModels:
+        """Learn one model per label from every row of (label string, text binary) whose text ``counts``."""
+        table = estimate(checkpointed(count_ngrams(texts, counts))).toArrow()
         labels = np.array(table.column("label").to_pylist(), dtype=object)
         kinds = np.array(table.column("kind").to_pylist(), dtype=object)
         hashes, values = table.column("hash").to_numpy(), table.column("value").to_numpy()

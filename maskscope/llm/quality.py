@@ -70,11 +70,6 @@ def is_ordinary(text: bytes) -> bool:
     return 10 * int(kinds[list(SYMBOLS)].sum()) <= words and 4 * capitals <= small
 
 
-def _ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows_of(batches):
-        yield batch.filter(pa.array([is_ordinary(t) for t in batch.column(1).to_pylist()], pa.bool_()))
-
-
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, the measures, base_failed, language, perplexity, kept) for every row of ``docs``.
 
@@ -85,8 +80,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     other texts apart.
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("label"), as_bytes().alias("text"), text_key().alias("text_key"))
-    ordinary = texts.select("label", "text").mapInArrow(_ordinary, "label string, text binary")
-    shared = docs.sparkSession.sparkContext.broadcast(CharModels.fit(ordinary))
+    shared = docs.sparkSession.sparkContext.broadcast(CharModels.fit(texts, is_ordinary))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value

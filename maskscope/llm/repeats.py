@@ -220,23 +220,24 @@ def earliest_ids(texts: list[bytes], firsts: np.ndarray) -> tuple[np.ndarray, np
 
 def compare_passages(table: pa.Table) -> pa.Table:
     """Sort a shard's suffixes and tell each block which strings of its passages start in an earlier document."""
-    texts, keys = _flat(table, "passages"), _flat(table, "anchors").astype(np.int64)
+    texts, keys = _flat(table, "passages"), _flat(table, "anchors")
+    n_bytes = np.concatenate([pa.compute.binary_length(c.flatten()).to_numpy() for c in table.column("passages").chunks])
     firsts, numbers = _flat(table, "firsts").astype(np.int64), _flat(table, "numbers").astype(np.int64)
     sizes = _sizes(table, "passages")
     blocks = np.repeat(table.column("block").to_numpy(), sizes)
     rows: list[np.ndarray] = []
     order = np.argsort(keys, kind="stable")
-    lengths = np.cumsum([len(texts[i]) for i in order])
+    lengths = np.cumsum(n_bytes[order], dtype=np.int64)
     # Equal strings have equal anchors, so the shard can be sorted in parts of whole anchors.
     new_key = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
     part = np.maximum.accumulate(np.where(new_key, lengths // SUFFIX_BYTES, 0))
     for members in np.split(order, np.flatnonzero(np.diff(part)) + 1):
         distinct: dict[bytes, int] = {}
-        which = np.array([distinct.setdefault(texts[i], len(distinct)) for i in members])
+        which = np.array([distinct.setdefault(t, len(distinct)) for t in texts[members]])
         least = np.full(len(distinct), _LATE)
         np.minimum.at(least, which, firsts[members])
         earliest, begins = earliest_ids(list(distinct), least)
-        strings = np.array([len(t) for t in distinct]) - LENGTH + 1
+        strings = n_bytes[members[np.unique(which, return_index=True)[1]]].astype(np.int64) - LENGTH + 1
         edges = np.stack([begins, begins + strings], axis=1).ravel()
         edges_in = np.append(earliest, _LATE)
         low, high = np.minimum.reduceat(edges_in, edges)[::2], np.maximum.reduceat(edges_in, edges)[::2]
