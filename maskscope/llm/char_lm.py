@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from maskscope.llm.text import checkpointed, rows_of
 
-ORDER = 5  # bytes of the longest n-gram
+ORDER = 5  # bytes of the longest n-gram, unless the caller says otherwise
 HASHES = 16777213  # the largest prime below 2^24
 NO_CONTEXT = float(np.log(1 / 256))  # every byte alike
 BLOCK = 1 << 18  # bytes of text handled at a time
+TASK_BYTES = 16 << 20  # of text that a task counts, at least
 HELD_NGRAMS = 300_000  # distinct n-grams a task gathers before it passes them on
 
 
@@ -47,7 +48,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool], order: int) -> Iterator[pa.RecordBatch]:
     """Add up the n-grams of a partition per label before they are shuffled."""
     waiting: dict[str, list[np.ndarray]] = {}
     held: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -66,7 +67,7 @@ def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool]) -
     for batch in rows_of(batches):
         for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for piece in _pieces(text) if counts(text) else ():
-                waiting.setdefault(label, []).append(ngrams(piece))
+                waiting.setdefault(label, []).append(ngrams(piece, order))
         for label in list(waiting):
             if sum(map(len, waiting[label])) > 4 * BLOCK:
                 settle(label)
@@ -78,9 +79,13 @@ def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool]) -
         yield rows(label)
 
 
-def count_ngrams(texts: DataFrame, counts: Callable[[bytes], bool] = bool) -> DataFrame:
+def count_ngrams(texts: DataFrame, counts: Callable[[bytes], bool] = bool, order: int = ORDER) -> DataFrame:
     """(label, ngram, n) over every row of (label string, text binary) whose text ``counts``."""
-    counted = texts.select("label", "text").mapInArrow(lambda rows: _count(rows, counts), "label string, ngram long, n long")
+    schema = "label string, ngram long, n long"
+    # Small input files are read together, so that a task's counts add up before they are shuffled.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
+    counted = texts.select("label", "text").mapInArrow(lambda rows: _count(rows, counts, order), schema)
     return counted.groupBy("label", "ngram").agg(F.sum("n").alias("n"))
 
 
@@ -156,9 +161,9 @@ class CharModels:
     order: int = ORDER
 
     @classmethod
-    def fit(cls, texts: DataFrame, counts: Callable[[bytes], bool] = bool) -> CharModels:
+    def fit(cls, texts: DataFrame, counts: Callable[[bytes], bool] = bool, order: int = ORDER) -> CharModels:
         """Learn one model per label from every row of (label string, text binary) whose text ``counts``."""
-        table = estimate(checkpointed(count_ngrams(texts, counts))).toArrow()
+        table = estimate(checkpointed(count_ngrams(texts, counts, order)), order).toArrow()
         labels = np.array(table.column("label").to_pylist(), dtype=object)
         kinds = np.array(table.column("kind").to_pylist(), dtype=object)
         hashes, values = table.column("hash").to_numpy(), table.column("value").to_numpy()
@@ -169,7 +174,7 @@ class CharModels:
                 mine = np.flatnonzero((labels == label) & (kinds == kind))
                 mine = mine[np.argsort(hashes[mine], kind="stable")]
                 arrays[label][kind] = hashes[mine].astype(np.uint32), values[mine].astype(np.float32)
-        return cls(arrays)
+        return cls(arrays, order)
 
     @staticmethod
     def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
     texts = docs.select("doc_id", "lang", fold.alias("fold"), F.col("text").rlike(r"\p{L}").alias("letters"), as_bytes().alias("text"))
     labelled = F.col("lang").isNotNull() & F.col("letters")
-    models = CharModels.fit(texts.where(labelled & (F.col("fold") > 1)).select(F.col("lang").alias("label"), "text"))
+    learned = texts.where(labelled & (F.col("fold") > 1)).select(F.col("lang").alias("label"), "text")
+    models = CharModels.fit(learned)
     labels = sorted(models.arrays)
     kind = docs.schema["doc_id"].dataType.simpleString()
     if not labels:

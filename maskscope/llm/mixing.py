@@ -85,15 +85,17 @@ def _tilts(counts: DataFrame, sizes: list[int], targets: list[float], longest: l
 def _round_copies(cells: pd.DataFrame) -> pd.DataFrame:
     """Whole copies for each cell of equal documents of one source, from the longest to the shortest.
 
-    What rounding gives or takes is carried to the next cell; every document
-    still gets its rate rounded down or up.
+    What rounding leaves over, up to half a document, goes to the next cell;
+    more than that, after very long documents, is spread over all that follow.
     """
     cells = cells.sort_values(["size", "slice"], ascending=[False, True], kind="stable")
-    carry, out = 0.0, []
-    for size, n, rate in zip(cells["size"], cells["n"], cells["rate"]):
-        wanted = n * rate + carry / size
-        copies = min(max(round(wanted), n * math.floor(rate)), n * math.ceil(rate))
-        carry = (wanted - copies) * size
+    planned = cells["n"] * cells["rate"] * cells["size"]
+    over, left, out = 0.0, float(planned.sum()), []
+    for size, n, words in zip(cells["size"], cells["n"], planned):
+        near = min(max(over, -size / 2), size / 2)
+        copies = min(max(round((words + near + (over - near) * words / left) / size), 0), MAX_COPIES * n)
+        over += words - copies * size
+        left = max(left - words, 1e-9)
         out.append(copies)
     return cells.assign(copies=out)[["source_no", "size", "slice", "n", "copies"]]
 
