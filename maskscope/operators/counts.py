@@ -1,10 +1,10 @@
 """The counts table: events and masked events per rule and dimension value.
 
 Counting is one pass per event table for all of its rules, not one query per
-rule. Each row is filtered on the date window and the client, every rule
+rule. Each row is filtered on the date window and the client, every distinct
 predicate is evaluated once in a single projection that also computes the
-masked and browser flags, and the row is exploded into one slot per rule it
-matches. A partial (map-side) aggregate then collapses slots per rule and
+masked and browser flags, and the row is exploded into one slot per predicate
+it matches. A partial (map-side) aggregate then collapses slots per predicate and
 dimension value before the shuffle, so a hot site or a crawler cookie shrinks
 to one row per task instead of crossing the network row by row.
 """
@@ -12,7 +12,6 @@ to one row per task instead of crossing the network row by row.
 from __future__ import annotations
 
 import datetime as dt
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,15 +23,6 @@ from maskscope.functions.flags import BUCKETS, bucket_flags, masked_flag
 from maskscope.functions.ratios import COUNTER_COLUMNS, counter_aggregates
 from maskscope.operators.rules import Rule, rules_frame
 
-# Above this many rules in one scan, their predicates are not ORed into the
-# pushed-down filter: the filter would cost more than the rows it skips.
-PUSHDOWN_RULE_LIMIT = 32
-
-# Rules evaluated per pass over a table. Larger rule sets are split into
-# several passes whose counts are unioned, which is exact because every
-# (rule, dimension) group lives in one pass only.
-RULES_PER_SCAN = 256
-
 LABEL_COLUMNS = ("rule_id", "client_id", "pixel_type", "channel_type", "channel", "source_table")
 
 
@@ -74,73 +64,81 @@ class DateWindow:
 
 
 def _any(conds: list[Column]) -> Column:
-    return reduce(operator.or_, conds)
+    """The conditions joined by OR, as a balanced tree: a long chain would nest too deeply."""
+    if len(conds) == 1:
+        return conds[0]
+    half = len(conds) // 2
+    return _any(conds[:half]) | _any(conds[half:])
 
 
-def _slot(rule: Rule) -> Column:
-    # The predicate is parsed on its own, so its text cannot reach outside it;
-    # the slot struct is built from the rule id (an int) and a known column name.
-    slot = F.expr(
-        f"named_struct('rule_id', CAST({int(rule.rule_id)} AS INT), "
-        f"'dimension_id', CAST(`{rule.dimension}` AS STRING))"
-    )
-    return F.when(F.expr(rule.filter_expr), slot)
+@dataclass(frozen=True)
+class _Filter:
+    """One distinct predicate and dimension of a table, with the clients whose rules use it."""
 
+    number: int
+    expr: str
+    dimension: str
+    clients: tuple[int, ...]
 
-def _slots(rules: Sequence[Rule]) -> Column:
-    """Array with one slot per rule: (rule_id, dimension) if its predicate holds, else NULL.
+    def slot(self, by_dimension: bool, one_client: bool) -> Column:
+        """The filter's number and dimension value if the row matches, else NULL.
 
-    With rules of several clients, a CASE on client_id picks that client's
-    slots, so a row only evaluates its own client's predicates.
-    """
-    by_client: dict[int, list[Rule]] = {}
+        The predicate is parsed on its own, so its text cannot reach outside
+        it, and it is evaluated on rows of its own clients only.
+        """
+        fields = [F.lit(self.number).alias("filter_no")]
+        if by_dimension:
+            fields.append(F.col(self.dimension).cast("string").alias("dimension_id"))
+        slot = F.when(F.expr(self.expr), F.struct(*fields))
+        return slot if one_client else F.when(F.col("client_id").isin(*self.clients), slot)
+
+
+def _distinct_filters(rules: Sequence[Rule]) -> tuple[dict[str, list[_Filter]], list[tuple[int, int, int]]]:
+    """The distinct filters per table, and which (filter, client) each rule stands for."""
+    users: dict[tuple[str, str, str], list[Rule]] = {}
     for r in rules:
-        by_client.setdefault(r.client_id, []).append(r)
-    if len(by_client) == 1:
-        (only,) = by_client.values()
-        return F.array(*[_slot(r) for r in only])
-    expr = None
-    for client, rs in sorted(by_client.items()):
-        arr = F.array(*[_slot(r) for r in rs])
-        cond = F.col("client_id") == F.lit(client)
-        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
-    return expr
+        users.setdefault((r.table, r.filter_expr, r.dimension), []).append(r)
+    by_table: dict[str, list[_Filter]] = {}
+    uses = []
+    for number, ((table, expr, dimension), rs) in enumerate(sorted(users.items())):
+        by_table.setdefault(table, []).append(
+            _Filter(number, expr, dimension, tuple(sorted({r.client_id for r in rs})))
+        )
+        uses += [(number, r.client_id, int(r.rule_id)) for r in rs]
+    return by_table, uses
 
 
 def _slot_rows(
     events: DataFrame,
-    rules: Sequence[Rule],
+    filters: Sequence[_Filter],
     window: DateWindow | None,
     keys: Mapping[str, Column],
     full: bool,
     require_time: bool,
+    by_dimension: bool,
 ) -> DataFrame:
-    """One row per (event, matching rule): keys, rule_id, dimension_id and the flags."""
-    clients = sorted({r.client_id for r in rules})
+    """One row per (event, matching filter): keys, client, filter, dimension value and the flags."""
+    clients = sorted({c for f in filters for c in f.clients})
     cond = F.col("client_id").isin(*clients)
     if window is not None:
         cond = window.condition() & cond
     elif require_time:
         cond = F.col("time").isNotNull() & cond
-    if len(rules) <= PUSHDOWN_RULE_LIMIT:
-        cond = cond & F.coalesce(_any([F.expr(r.filter_expr) for r in rules]), F.lit(False))
-    filtered = events.where(cond)
-
+    if len(clients) == 1:
+        # One client's predicates can reach the scan; those of several clients
+        # may fail on each other's rows and are evaluated behind a client test.
+        cond = cond & _any([F.expr(f.expr) for f in filters])
     flags = [masked_flag().alias("is_masked")]
     if full:
         flags += [c.alias(f"b_{name}") for name, c in bucket_flags().items()]
     flag_names = ["is_masked"] + ([f"b_{b}" for b in BUCKETS] if full else [])
-    exploded = filtered.select(
+    exploded = events.where(cond).select(
         *[c.alias(k) for k, c in keys.items()],
+        F.col("client_id").alias("slot_client"),
         *flags,
-        F.explode(_slots(rules)).alias("slot"),
-    )
-    return exploded.where(F.col("slot").isNotNull()).select(
-        *keys.keys(),
-        F.col("slot.rule_id").alias("rule_id"),
-        F.col("slot.dimension_id").alias("dimension_id"),
-        *flag_names,
+        F.explode(F.array(*[f.slot(by_dimension, len(clients) == 1) for f in filters])).alias("slot"),
     )
+    return exploded.where(F.col("slot").isNotNull()).select(*keys.keys(), "slot_client", "slot.*", *flag_names)
 
 
 def rule_slot_counts(
@@ -150,28 +148,36 @@ def rule_slot_counts(
     keys: Mapping[str, Column] | None = None,
     full: bool = True,
     require_time: bool = True,
+    by_dimension: bool = True,
 ) -> DataFrame | None:
     """Counters per (rule_id, dimension_id, keys), without labels; None without usable rules.
 
-    The slot rows of every table and rule pass are stacked first and grouped
-    once, so the plan holds a single aggregation (which a streaming query
-    requires) and a single shuffle. Every (rule, dimension) group comes from
-    one table, so nothing is mixed.
+    Every table is scanned once, and every distinct filter evaluated once,
+    however many rules share it. The matches of all tables are stacked and
+    grouped once, so the plan holds a single aggregation (which a streaming
+    query requires) and a single shuffle; the counts are then given to each
+    rule that uses the filter. Without ``by_dimension`` the groups don't split
+    by dimension value, and ``dimension_id`` is NULL.
     """
     keys = dict(keys or {})
     usable = [r for r in rules if r.active and r.table in events]
     if not usable:
         return None
-    by_table: dict[str, list[Rule]] = {}
-    for r in usable:
-        by_table.setdefault(r.table, []).append(r)
-    parts = []
-    for table, trs in sorted(by_table.items()):
-        for i in range(0, len(trs), RULES_PER_SCAN):
-            parts.append(_slot_rows(events[table], trs[i : i + RULES_PER_SCAN], window, keys, full, require_time))
+    by_table, uses = _distinct_filters(usable)
+    parts = [
+        _slot_rows(events[table], filters, window, keys, full, require_time, by_dimension)
+        for table, filters in sorted(by_table.items())
+    ]
     slots = reduce(DataFrame.unionByName, parts)
     aggs = counter_aggregates() if full else counter_aggregates()[:2]
-    return slots.groupBy("rule_id", "dimension_id", *keys.keys()).agg(*aggs)
+    groups = ["filter_no", "slot_client", *(["dimension_id"] if by_dimension else []), *keys.keys()]
+    counts = slots.groupBy(*groups).agg(*aggs)
+    if not by_dimension:
+        counts = counts.withColumn("dimension_id", F.lit(None).cast("string"))
+    # One row per collected rule: small and of known size.
+    used = F.broadcast(slots.sparkSession.createDataFrame(uses, "filter_no int, slot_client bigint, rule_id int"))
+    counters = COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2]
+    return counts.join(used, ["filter_no", "slot_client"]).select("rule_id", "dimension_id", *keys.keys(), *counters)
 
 
 def attach_labels(counts: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = (), full: bool = True) -> DataFrame:
@@ -192,6 +198,7 @@ def count_by_rules(
     keys: Mapping[str, Column] | None = None,
     full: bool = True,
     require_time: bool = True,
+    by_dimension: bool = True,
 ) -> DataFrame:
     """Count the events of each active rule per dimension value.
 
@@ -203,10 +210,11 @@ def count_by_rules(
     in ``events``, count nothing; validate them first when that must fail.
 
     Returns the label columns, ``dimension_id``, the keys and the counters
-    (all 20 with ``full``, else ``total`` and ``masked``).
+    (all 20 with ``full``, else ``total`` and ``masked``). Without
+    ``by_dimension`` there is one group per rule and ``dimension_id`` is NULL.
     """
     keys = dict(keys or {})
-    counts = rule_slot_counts(events, rules, window, keys, full, require_time)
+    counts = rule_slot_counts(events, rules, window, keys, full, require_time, by_dimension)
     if counts is None:
         spark = next(iter(events.values())).sparkSession
         counter_cols = list(COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])

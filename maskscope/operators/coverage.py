@@ -129,16 +129,16 @@ def rule_match_volume(
     """Counted events and masked events of every given rule, 0 for rules that count nothing."""
     usable = usable_rules(rules, events)
     counts = (
-        count_by_rules(events, usable, window, full=False)
+        count_by_rules(events, usable, window, full=False, by_dimension=False)
         .groupBy("rule_id")
         .agg(F.sum("total").cast("bigint").alias("events"), F.sum("masked").cast("bigint").alias("masked"))
     )
     listed = spark.createDataFrame(
         [(r.rule_id, r.status) for r in rules], "rule_id int, status string"
     )
-    # The listed rules are the collected rule sheet: small and of known size.
+    # Both sides hold one row per collected rule: small and of known size.
     return (
-        counts.join(F.broadcast(listed), "rule_id", "right")
+        listed.join(F.broadcast(counts), "rule_id", "left")
         .select(
             "rule_id",
             "status",
@@ -157,7 +157,7 @@ def dormant_rules(spark: SparkSession, events: Mapping[str, DataFrame], rules: S
     """
     active = [r for r in rules if r.active]
     usable = usable_rules(active, events)
-    hits = count_by_rules(events, usable, None, full=False, require_time=False).select("rule_id").distinct()
+    hits = count_by_rules(events, usable, None, full=False, require_time=False, by_dimension=False).select("rule_id").distinct()
     listed = spark.createDataFrame(
         [(r.rule_id, r.client_id, r.source_table, r.filter_expr) for r in active],
         "rule_id int, client_id bigint, source_table string, filter_expr string",

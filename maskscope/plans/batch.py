@@ -24,6 +24,11 @@ def _all_rules(src: TableSource):
     return countable, skipped
 
 
+def _write_skipped(spark: SparkSession, skipped: list, output_root: str) -> None:
+    listed = spark.createDataFrame(skipped, "client_id bigint, rule_id int, status string")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{output_root.rstrip('/')}/skipped_rules")
+
+
 def run_all_clients(
     spark: SparkSession, root: str | None, output_root: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> dict[str, str]:
@@ -36,10 +41,8 @@ def run_all_clients(
     src = TableSource(spark, root)
     countable, skipped = _all_rules(src)
     out = output_root.rstrip("/")
-    spark.createDataFrame(skipped, "client_id bigint, rule_id int, status string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/skipped_rules")
-    counts = count_by_rules(src.events(), countable, DateWindow.of(start, end))
+    _write_skipped(spark, skipped, out)
+    counts = count_by_rules(src.events(), countable, DateWindow.of(start, end), by_dimension=False)
     overview_by(counts, "client_id", "source_table").write.mode("overwrite").partitionBy("client_id").parquet(
         f"{out}/overview"
     )
@@ -60,17 +63,18 @@ def run_monthly_overview(spark: SparkSession, root: str | None, output_root: str
     """Overview of every client per UTC calendar month, written by client and month.
 
     One pass per event table groups counts by month as well as rule, so a
-    month's figures use only that month's events. Partitions are overwritten
-    dynamically: rerunning replaces the months it produces and leaves others.
+    month's figures use only that month's events. A rerun replaces the whole
+    overview. Rules that cannot be counted are written to ``skipped_rules``.
     """
     src = TableSource(spark, root)
-    countable, _ = _all_rules(src)
-    counts = count_by_rules(src.events(), countable, None, keys={"month": F.trunc(utc_date("time"), "month")})
+    countable, skipped = _all_rules(src)
+    _write_skipped(spark, skipped, output_root)
+    counts = count_by_rules(src.events(), countable, None, keys={"month": F.trunc(utc_date("time"), "month")}, by_dimension=False)
     path = f"{output_root.rstrip('/')}/monthly_overview"
     (
         overview_by(counts, "client_id", "month", "source_table")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("client_id", "month")
         .parquet(path)
     )
@@ -99,7 +103,7 @@ def window_comparison(
     before = now.previous()
     span = DateWindow(before.start, now.end)
     period = F.when(now.condition(), F.lit("now")).otherwise(F.lit("before"))
-    counts = count_by_rules(src.events(), rules, span, keys={"period": period}, full=False)
+    counts = count_by_rules(src.events(), rules, span, keys={"period": period}, full=False, by_dimension=False)
 
     def part(name: str):
         sel = F.col("period") == name
@@ -124,7 +128,7 @@ def channel_trend_weekly(spark: SparkSession, root: str | None, client_code=DEFA
     """Weekly (ISO weeks, Monday start) masked rate per channel over all dates."""
     src = TableSource(spark, root)
     _, rules = client_rules(src, client_code)
-    counts = count_by_rules(src.events(), rules, None, keys={"week": F.trunc(utc_date("time"), "week")}, full=False)
+    counts = count_by_rules(src.events(), rules, None, keys={"week": F.trunc(utc_date("time"), "week")}, full=False, by_dimension=False)
     return (
         counts.groupBy("source_table", "channel", "week")
         .agg(F.sum("total").cast("bigint").alias("total"), F.sum("masked").cast("bigint").alias("masked"))

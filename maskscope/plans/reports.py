@@ -9,6 +9,7 @@ driver; event rows stay on the executors.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,18 +59,29 @@ def client_rules(src: TableSource, client_code: str) -> tuple[int | None, list[R
     return int(rows[0]["client_id"]), as_rules(r for r in rows if r["rule_id"] is not None)
 
 
+def _displays(table: str | None = None) -> Callable[[Rule], bool]:
+    """Picks display rules, of one event table if given."""
+    return lambda r: r.channel_type == "Display" and table in (None, r.table)
+
+
 def client_counts(
     spark: SparkSession,
     root: str | None,
     client_code: str = DEFAULT_CLIENT,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    wanted: Callable[[Rule], bool] = bool,
+    by_dimension: bool = True,
 ) -> DataFrame:
-    """The counts table of one client and window, with all label and counter columns."""
+    """The counts table of one client and window, with all label and counter columns.
+
+    Only ``wanted`` rules are counted, so tables that a report doesn't need
+    are not read.
+    """
     src = TableSource(spark, root)
     _, rules = client_rules(src, client_code)
-    events = src.events()
-    return count_by_rules(events, rules, DateWindow.of(start, end))
+    chosen = [r for r in rules if wanted(r)]
+    return count_by_rules(src.events(), chosen, DateWindow.of(start, end), by_dimension=by_dimension)
 
 
 def stored_counts(
@@ -78,6 +90,8 @@ def stored_counts(
     client_code: str = DEFAULT_CLIENT,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
+    wanted: Callable[[Rule], bool] = bool,
+    by_dimension: bool = True,
 ) -> DataFrame:
     """The counts table written once under the shared scratch folder and read back.
 
@@ -88,7 +102,8 @@ def stored_counts(
     the lineage, so a lost executor does not send the reports back to the logs.
     """
     path = f"{new_run_folder(spark, 'counts')}"
-    client_counts(spark, root, client_code, start, end).write.mode("overwrite").parquet(path)
+    counts = client_counts(spark, root, client_code, start, end, wanted, by_dimension)
+    counts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -99,21 +114,21 @@ def rule_counts(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, en
 
 def overview_report(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Volume, masked rate and browser mix per event table."""
-    return rep.overview_report(client_counts(spark, root, client_code, start, end))
+    return rep.overview_report(client_counts(spark, root, client_code, start, end, by_dimension=False))
 
 
 def channel_overview_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per event table and channel, with channel shares."""
-    return rep.channel_overview_report(stored_counts(spark, root, client_code, start, end))
+    return rep.channel_overview_report(stored_counts(spark, root, client_code, start, end, by_dimension=False))
 
 
 def publisher_impressions_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display impressions."""
-    counts = stored_counts(spark, root, client_code, start, end)
+    counts = stored_counts(spark, root, client_code, start, end, _displays("impression_log"))
     return rep.publisher_impressions_report(counts, TableSource(spark, root).site_lookup())
 
 
@@ -121,7 +136,7 @@ def publisher_clicks_report(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display clicks."""
-    counts = stored_counts(spark, root, client_code, start, end)
+    counts = stored_counts(spark, root, client_code, start, end, _displays("click_log"))
     return rep.publisher_clicks_report(counts, TableSource(spark, root).site_lookup())
 
 
@@ -134,18 +149,18 @@ def overview_report_presented(
 
 def table_totals(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Counted events per event table spelling."""
-    return rep.table_totals(client_counts(spark, root, client_code, start, end))
+    return rep.table_totals(client_counts(spark, root, client_code, start, end, by_dimension=False))
 
 
 def display_totals(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Counted display events per lower-cased event table."""
-    return rep.display_totals(client_counts(spark, root, client_code, start, end))
+    return rep.display_totals(client_counts(spark, root, client_code, start, end, _displays(), by_dimension=False))
 
 
-def report_folder_name(client_name: str | None, window: DateWindow) -> str:
-    """Folder name for one run's reports, from the client name and the window."""
-    slug = re.sub(r"[^0-9A-Za-z]+", "_", client_name or "unnamed").strip("_") or "unnamed"
-    return f"masked_report_{slug}_{window.start.isoformat()}_{window.end.isoformat()}"
+def report_folder_name(client_name: str | None, client_id: int, window: DateWindow) -> str:
+    """Folder name for one run's reports: client name, id (names can be equal) and window."""
+    slug = re.sub(r"[\W_]+", "_", client_name or "").strip("_") or "unnamed"
+    return f"masked_report_{slug}_{client_id}_{window.start.isoformat()}_{window.end.isoformat()}"
 
 
 def run_masked_report(
@@ -168,7 +183,7 @@ def run_masked_report(
 
     ``fmt`` is ``"parquet"`` or ``"csv"`` (with a header line); ``presented``
     writes the labelled, formatted form of each report instead of raw values.
-    Each report is small, so it is written as one file in report order.
+    The overviews are written as one file, all reports in report order.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown report format {fmt!r}")
@@ -183,7 +198,7 @@ def run_masked_report(
     if problems:
         raise InvalidRulesError(problems)
 
-    folder = f"{output_root.rstrip('/')}/{report_folder_name(client['client_name'], window)}"
+    folder = f"{output_root.rstrip('/')}/{report_folder_name(client['client_name'], client['client_id'], window)}"
     counts_path = f"{folder}/_counts"
     count_by_rules(events, rules, window).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
@@ -198,7 +213,8 @@ def run_masked_report(
     for name, df in reports.items():
         path = f"{folder}/{name}"
         out = present_report(df, name) if presented else df
-        writer = out.coalesce(1).write.mode("overwrite")
+        # The overviews have a row per table or channel; publishers have no bound.
+        writer = (out.coalesce(1) if name.endswith("overview") else out).write.mode("overwrite")
         if fmt == "csv":
             writer.option("header", "true").csv(path)
         else:

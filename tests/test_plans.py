@@ -57,7 +57,7 @@ def test_scan_reads_only_needed_columns(spark, root):
 def test_counts_aggregate_map_side(spark, root):
     text = plan_text(reports.rule_counts(spark, root))
     # A partial aggregate sits below the shuffle.
-    assert re.search(r"HashAggregate\(keys=\[rule_id.*partial_count", text, re.S)
+    assert re.search(r"HashAggregate\(keys=\[filter_no.*partial_count", text, re.S)
 
 
 @pytest.mark.parametrize(
