@@ -30,7 +30,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 VOCABULARY = "word_bpe_49k.json"
 SOLVER_STEPS = 300
-CACHED_WORDS = 600_000  # per Python worker; then the cache starts anew
+CACHED_WORDS = 1_500_000  # per Python worker; then the cache starts anew
 PIECES_PER_SLICE = 100_000  # pieces of equal length that one task numbers
 
 
@@ -42,16 +42,17 @@ class WordEncoder:
     word is encoded once.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.cached_words = cached_words
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
         split = [t.lower().replace(b"\n", b" ").decode().split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known = {}
         new = list({w for words in split for w in words}.difference(self.known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
@@ -61,9 +62,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(vocabulary: str) -> WordEncoder:
+def word_encoder(vocabulary: str, cached_words: int) -> WordEncoder:
     """The worker's encoder, kept from task to task with the words it knows."""
-    return WordEncoder(vocabulary)
+    return WordEncoder(vocabulary, cached_words)
 
 
 def combinations(window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,14 +144,15 @@ def plan_sequences(histogram: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.array(places, np.int64).reshape(-1, 5)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per piece of every document: where its tokens come from and where they go.
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
     Every document ends with the end-of-document id, so a null or empty text
     is one token. Repeated rows are packed as often as they occur; a null id
     is carried along; other columns are ignored. ``vocabulary`` is the path
-    of the tokenizer's file, by default in the folder TOKENIZER_DIR names.
+    of the tokenizer's file, by default in the folder TOKENIZER_DIR names;
+    ``cached_words`` trades a worker's memory for speed.
     """
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY
     shared = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
@@ -158,7 +160,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     names = ["start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        encoder = word_encoder(shared.value, cached_words)
         for batch in rows_of(batches):
             rows, origin = [], []
             for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
