@@ -34,6 +34,7 @@ LENGTH = 50  # bytes of a repeated string
 ANCHOR = 16  # bytes hashed for an anchor
 BLOCK_BYTES = 4 << 20
 SUFFIX_BYTES = 2 << 20  # of passages sorted at a time, unless one anchor has more; small enough for a CPU cache
+HASHED_BYTES = 1 << 14  # positions hashed at a time, for the same reason
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LATE = np.iinfo(np.int64).max
 
@@ -77,22 +78,31 @@ def _shared_anchors(told: pa.Table, n_shards: int) -> np.ndarray:
     return _flat(told, "anchors").view(np.uint32).astype(np.uint64) * np.uint64(n_shards) + shards
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each position, the anchor of the string starting there; none if it would cross one of ``ends``."""
+def _smallest_hashes(data: np.ndarray) -> np.ndarray:
+    """For each position with ``LENGTH`` bytes from there on, the smallest hash of the short strings in them."""
     words = words_at(data)
-    mixed = words * np.uint64(0x9E3779B97F4A7C15)
-    mixed[: -(ANCHOR - 8)] ^= words[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = words[: -(ANCHOR - 8)] * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= words[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
     window, covered = LENGTH - ANCHOR + 1, 1
     while covered < window:
         step = min(covered, window - covered)
-        mixed[:-step] = np.minimum(mixed[:-step], mixed[step:])
+        mixed = np.minimum(mixed[:-step], mixed[step:])
         covered += step
+    return mixed[: len(data) - LENGTH + 1]
+
+
+def anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each position, the anchor of the string starting there; none if it would cross one of ``ends``."""
+    out = np.full(len(data), _NONE)
+    for start in range(0, len(data) - LENGTH + 1, HASHED_BYTES):
+        found = _smallest_hashes(data[start : start + HASHED_BYTES + LENGTH - 1])
+        out[start : start + len(found)] = found
     for end in ends:
-        mixed[max(0, end - LENGTH + 1) : end] = _NONE
-    return mixed
+        out[max(0, end - LENGTH + 1) : end] = _NONE
+    return out
 
 
 @dataclass

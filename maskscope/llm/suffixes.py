@@ -53,8 +53,8 @@ class _Sorter:
         values = self.data[left]
         by_value = np.argsort(values, kind="stable")
         sizes = np.bincount(values, minlength=256)
-        rank = np.arange(len(left)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at = free[values[by_value]] + step * rank
+        first = free - step * (np.cumsum(sizes) - sizes)
+        at = first[values[by_value]] + step * np.arange(len(left))
         order[at if step > 0 else at - 1] = left[by_value]
         free += step * sizes
 
