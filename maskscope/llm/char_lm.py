@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskscope.llm.text import checkpointed, rows_of
@@ -79,13 +79,18 @@ def _count(batches: Iterator[pa.RecordBatch], counts: Callable[[bytes], bool], o
         yield rows(label)
 
 
-def count_ngrams(texts: DataFrame, counts: Callable[[bytes], bool] = bool, order: int = ORDER) -> DataFrame:
+def tasks_for(texts: DataFrame) -> int:
+    """Tasks to count and estimate with: enough to hold each one's n-grams, few enough that shuffles aren't all tiny files."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(texts.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+
+
+def count_ngrams(texts: DataFrame, tasks: int, counts: Callable[[bytes], bool] = bool, order: int = ORDER) -> DataFrame:
     """(label, ngram, n) over every row of (label string, text binary) whose text ``counts``."""
     schema = "label string, ngram long, n long"
     # Small input files are read together, so that a task's counts add up before they are shuffled.
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
-    counted = texts.select("label", "text").mapInArrow(lambda rows: _count(rows, counts, order), schema)
+    texts = texts.select("label", "text").coalesce(tasks)
+    counted = texts.mapInArrow(lambda rows: _count(rows, counts, order), schema)
     return counted.groupBy("label", "ngram").agg(F.sum("n").alias("n"))
 
 
@@ -105,29 +110,40 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return out.select("label", "d1", "d2", "d3")
 
 
-def estimate(counts: DataFrame, order: int = ORDER) -> DataFrame:
+def estimate(counts: DataFrame, tasks: int, order: int = ORDER) -> DataFrame:
     """(label, kind, hash, value): log probabilities (``p``) of n-grams and log back-off weights (``b``) of contexts.
 
     The longest n-grams keep their counts; shorter ones count the different
     bytes seen before them. A leading 1 bit tells n-grams of different length apart.
     """
-    levels = {order: counts.select("label", (F.col("ngram") + F.lit(1 << 8 * order)).alias("ngram"), "n")}
+
+    def settled(df: DataFrame) -> DataFrame:
+        return checkpointed(df.coalesce(tasks))
 
     def shorter(size: int) -> Column:
         return F.col("ngram").bitwiseAND((1 << 8 * (size - 1)) - 1) + F.lit(1 << 8 * (size - 1))
 
+    levels = {order: settled(counts.select("label", (F.col("ngram") + F.lit(1 << 8 * order)).alias("ngram"), "n"))}
     for size in range(order - 1, 0, -1):
-        levels[size] = levels[size + 1].groupBy("label", shorter(size + 1).alias("ngram")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
+        longer = levels[size + 1].select("label", shorter(size + 1).alias("ngram"))
+        levels[size] = settled(longer.groupBy("label", "ngram").agg(F.count(F.lit(1)).alias("n")))
+
     entries, below = [], None
+    same_context = Window.partitionBy("label", "context")  # 256 n-grams at most, one for each last byte
     for size in range(1, order + 1):
-        known = levels[size].join(_discounts(levels[size]), "label").withColumn("context", F.shiftright("ngram", 8))
-        known = known.withColumn("held_back", _discount(F.col("n")))
-        weights = known.groupBy("label", "context").agg(
-            F.sum("n").alias("total"), (F.sum("held_back") / F.sum("n")).alias("weight")
+        # One row of discounts per label, of which the driver gets the whole models later.
+        known = levels[size].join(F.broadcast(_discounts(levels[size])), "label").select(
+            "label", "ngram", "n", F.shiftright("ngram", 8).alias("context"), _discount(F.col("n")).alias("held_back")
         )
-        known = known.join(weights, ["label", "context"]).withColumn("shorter", shorter(size))
+        total, held_back = F.sum("n").over(same_context), F.sum("held_back").over(same_context)
+        known = known.select(
+            "label",
+            "ngram",
+            ((F.col("n") - F.col("held_back")) / total).alias("own"),
+            (held_back / total).alias("weight"),
+            (F.col("ngram") == F.min("ngram").over(same_context)).alias("first"),
+            shorter(size).alias("shorter"),
+        ).coalesce(tasks)
         if below is None:
             known = known.withColumn("p_shorter", F.lit(1 / 256))
         else:
@@ -135,15 +151,12 @@ def estimate(counts: DataFrame, order: int = ORDER) -> DataFrame:
                 below.select("label", F.col("ngram").alias("shorter"), F.col("p").alias("p_shorter")),
                 ["label", "shorter"],
             )
-        below = known.select(
-            "label",
-            "ngram",
-            ((F.col("n") - F.col("held_back")) / F.col("total") + F.col("weight") * F.col("p_shorter")).alias("p"),
-        )
-        below = checkpointed(below)
+        p = F.col("own") + F.col("weight") * F.col("p_shorter")
+        below = settled(known.select("label", "ngram", p.alias("p"), F.when(F.col("first"), F.col("weight")).alias("weight")))
         entries.append(below.select("label", F.lit("p").alias("kind"), F.col("ngram").alias("key"), F.log("p").alias("v")))
+        context = F.shiftright("ngram", 8).alias("key")
         entries.append(
-            weights.select("label", F.lit("b").alias("kind"), F.col("context").alias("key"), F.log("weight").alias("v"))
+            below.where("weight IS NOT NULL").select("label", F.lit("b").alias("kind"), context, F.log("weight").alias("v"))
         )
     table = entries[0]
     for more in entries[1:]:
@@ -163,7 +176,8 @@ class CharModels:
     @classmethod
     def fit(cls, texts: DataFrame, counts: Callable[[bytes], bool] = bool, order: int = ORDER) -> CharModels:
         """Learn one model per label from every row of (label string, text binary) whose text ``counts``."""
-        table = estimate(checkpointed(count_ngrams(texts, counts, order)), order).toArrow()
+        tasks = tasks_for(texts)
+        table = estimate(count_ngrams(texts, tasks, counts, order), tasks, order).toArrow()
         labels = np.array(table.column("label").to_pylist(), dtype=object)
         kinds = np.array(table.column("kind").to_pylist(), dtype=object)
         hashes, values = table.column("hash").to_numpy(), table.column("value").to_numpy()
