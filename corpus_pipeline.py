@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place all tokens in training sequences."""
-    # Workers that ran the stages before have less memory left for known words.
-    return packing.pack_documents(docs, cached_words=600_000)
+    # Workers that run all stages have less memory left for known words.
+    return packing.pack_documents(docs, cached_words=200_000)
 
 
 STAGES = [
