@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from maskscope.functions.flags import masked_flag
 from maskscope.functions.ratios import ratio
 from maskscope.operators.breakdowns import per_table
+from maskscope.sources.session import stored
 
 
 def approx_masked_rate_sample(events: dict[str, DataFrame], fraction: float = 0.01, seed: int = 17) -> DataFrame:
@@ -36,18 +37,15 @@ def approx_top_browsers(events: dict[str, DataFrame], share: float = 0.01) -> Da
     """Browser strings carrying at least ``share`` of all event rows, with their row counts.
 
     Counts are exact (a grouped count per string, combined map-side), which
-    is within any error allowance; N, the total row count, is one scalar
-    aggregate computed first.
+    is within any error allowance. They are stored, so that the total row
+    count comes from them instead of from a second scan of the logs.
     """
     cols = [df.select("browser_version") for df in events.values()]
     stacked = reduce(DataFrame.unionByName, cols)
-    n = stacked.count()
-    return (
-        stacked.where(F.col("browser_version").isNotNull())
-        .groupBy("browser_version")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
-        .where(F.col("est_rows") >= F.lit(share * n))
-    )
+    grouped = stacked.groupBy("browser_version").agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
+    counts = stored(stacked.sparkSession, grouped, "browser-counts")
+    n = counts.agg(F.sum("est_rows")).first()[0] or 0
+    return counts.where(F.col("browser_version").isNotNull() & (F.col("est_rows") >= F.lit(share * n)))
 
 
 def approx_site_rate_quantiles(

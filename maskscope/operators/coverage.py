@@ -17,11 +17,17 @@ from maskscope.operators.rules import Rule, rule_problems
 
 
 def usable_rules(rules: Sequence[Rule], events: Mapping[str, DataFrame]) -> list[Rule]:
-    """Active rules naming a known table whose predicate passes analysis."""
+    """Active rules that can be counted per dimension value."""
     problems = rule_problems(list(rules), dict(events))
     return [r for r in rules if r.rule_id not in problems]
 
 
+def matching_rules(rules: Sequence[Rule], events: Mapping[str, DataFrame]) -> list[Rule]:
+    """Active rules whose predicate runs on their table, whether or not it has the column they report on."""
+    problems = rule_problems(list(rules), dict(events))
+    return [r for r in rules if problems.get(r.rule_id) in (None, "missing_dimension")]
+
+
 def predicate_check(spark: SparkSession, rules: Sequence[Rule], events: Mapping[str, DataFrame]) -> DataFrame:
     """Active rules that cannot run: ``unknown_table`` first, then ``invalid_filter``.
 
@@ -30,7 +36,8 @@ def predicate_check(spark: SparkSession, rules: Sequence[Rule], events: Mapping[
     """
     active = [r for r in rules if r.active]
     problems = rule_problems(active, dict(events))
-    rows = [(r.rule_id, r.client_id, problems[r.rule_id]) for r in active if r.rule_id in problems]
+    reasons = ("unknown_table", "invalid_filter")
+    rows = [(r.rule_id, r.client_id, problems[r.rule_id]) for r in active if problems.get(r.rule_id) in reasons]
     schema = T.StructType(
         [
             T.StructField("rule_id", T.IntegerType()),
@@ -56,7 +63,7 @@ def unmatched_events(
     events: Mapping[str, DataFrame], rules: Sequence[Rule], client_id: int, window: DateWindow | None
 ) -> DataFrame:
     """Per event table (all of them): the client's rows that no usable rule counts."""
-    usable = usable_rules([r for r in rules if r.client_id == client_id], events)
+    usable = matching_rules([r for r in rules if r.client_id == client_id], events)
     parts = []
     for name, df in events.items():
         preds = [_predicate(r) for r in usable if r.table == name]
@@ -91,7 +98,7 @@ def rule_overlap(
     events: Mapping[str, DataFrame], rules: Sequence[Rule], client_id: int, window: DateWindow | None
 ) -> DataFrame:
     """Pairs of the client's usable rules on one table that both count some event, and how many."""
-    usable = usable_rules([r for r in rules if r.client_id == client_id], events)
+    usable = matching_rules([r for r in rules if r.client_id == client_id], events)
     parts = []
     for name, df in events.items():
         trs = sorted((r for r in usable if r.table == name), key=lambda r: r.rule_id)
@@ -156,7 +163,7 @@ def dormant_rules(spark: SparkSession, events: Mapping[str, DataFrame], rules: S
     no row and are listed too.
     """
     active = [r for r in rules if r.active]
-    usable = usable_rules(active, events)
+    usable = matching_rules(active, events)
     hits = count_by_rules(events, usable, None, full=False, require_time=False, by_dimension=False).select("rule_id").distinct()
     listed = spark.createDataFrame(
         [(r.rule_id, r.client_id, r.source_table, r.filter_expr) for r in active],

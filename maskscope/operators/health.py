@@ -1,8 +1,8 @@
 """One health scorecard per client, from a single pass over each event table.
 
-Every per-row signal (masked, late, unknown site, not covered by a rule) is a
-boolean column of the same projection, so each event table is scanned once
-and reduced per client by a map-side partial aggregate. Only duplicates and
+Every per-row signal (masked, late, not covered by a rule) is a boolean column
+of the same projection, so each event table is scanned once for all of them and
+reduced per client (and site, where sites are checked) before any shuffle. Only duplicates and
 traffic gaps need a second grouping, on (client, event id) and (client, day),
 both of which are pre-aggregated before their shuffle.
 """
@@ -54,34 +54,44 @@ def client_scorecard(
     parts = []
     dup_parts = []
     for name, df in events.items():
-        rows = df
-        if name in SITE_TABLES:
-            rows = rows.join(named, "site_id", "left")
-            unknown_site = F.col("named").isNull()
-        else:
-            unknown_site = F.lit(False)
+        display = name in SITE_TABLES
         late = (F.unix_micros("ingest_time") - F.unix_micros("time")) >= F.lit(MICROS_PER_DAY)
-        parts.append(
-            rows.select(
+        counted = (
+            df.select(
                 "client_id",
+                *(["site_id"] if display else []),
                 masked_flag().alias("m"),
                 F.coalesce(late, F.lit(False)).alias("late"),
                 F.col("time").isNull().alias("no_time"),
-                unknown_site.alias("unknown_site"),
-                F.lit(name in SITE_TABLES).alias("display"),
                 (~_covered(usable, name)).alias("uncovered"),
             )
-            .groupBy("client_id")
+            .groupBy("client_id", *(["site_id"] if display else []))
             .agg(
                 F.count(F.lit(1)).alias("events"),
                 F.count_if("m").alias("masked"),
                 F.count_if("late").alias("late_rows"),
                 F.count_if("no_time").alias("null_time_rows"),
-                F.count_if("display").alias("display_events"),
-                F.count_if("unknown_site").alias("unknown_site_events"),
                 F.count_if("uncovered").alias("uncovered_events"),
             )
         )
+        display_events = unknown_site_events = F.lit(0).cast("bigint")
+        if display:
+            # Sites are looked up after counting, so a busy site is one row here.
+            counted = counted.join(named, "site_id", "left")
+            display_events = F.col("events")
+            unknown_site_events = F.when(F.col("named").isNull(), F.col("events")).otherwise(0)
+        parts.append(
+            counted.select(
+                "client_id",
+                "events",
+                "masked",
+                "late_rows",
+                "null_time_rows",
+                "uncovered_events",
+                display_events.alias("display_events"),
+                unknown_site_events.alias("unknown_site_events"),
+            )
+        )
         # Rows beyond the first per event id; pre-aggregated per id before the sum.
         dup_parts.append(
             df.groupBy("client_id", "event_id")

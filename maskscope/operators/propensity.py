@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from maskscope.functions.flags import BUCKETS, bucket_flags, bucket_names, masked_flag, utc_hour
 from maskscope.operators.breakdowns import country_key
+from maskscope.sources.session import stored
 
 # Pseudo-count of the prior in the per-combination estimate.
 PRIOR_WEIGHT = 20.0
@@ -79,7 +80,7 @@ def fit_propensity(combos: DataFrame, reg: float = 1e-4, max_iter: int = 100):
 
 def masked_propensity(impressions: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
     """Predicted masked probability per feature combination seen in training."""
-    combos = feature_counts(impressions).cache()
+    combos = stored(impressions.sparkSession, feature_counts(impressions), "feature-counts")
     model = fit_propensity(combos)
     scored = model.transform(combos.withColumn("hour_s", F.col("hour").cast("string")))
     prior = vector_to_array("probability")[1]

@@ -46,13 +46,13 @@ def duplicate_events(events: dict[str, DataFrame]) -> DataFrame:
 
     Three chained aggregates: distinct full rows, then distinct rows without
     ``ingest_time``, then event ids. Each level carries counts up, so the
-    final per-table figures come from one plan; the first level collapses
-    exact repeats map-side.
+    final per-table figures come from one plan. Rows are dealt out by event id
+    first, which serves all three levels, so each row is shuffled once.
     """
 
     def build(name: str, df: DataFrame) -> DataFrame:
         content = [c for c in df.columns if c != "ingest_time"]
-        full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        full = df.repartition("event_id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         by_content = full.groupBy(*content).agg(
             F.sum("n").alias("n"), F.count(F.lit(1)).alias("full_rows")
         )
@@ -185,11 +185,12 @@ def first_arrivals(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per event id: the chosen columns of its earliest-arriving row.
 
     Ties on ``ingest_time`` are broken by the chosen columns themselves, so
-    the pick is deterministic. ``min_by`` is an algebraic aggregate, so
-    redeliveries collapse map-side.
+    the pick is deterministic. Rows are dealt out by event id before they are
+    grouped, so they are sorted once instead of on both sides of the shuffle.
     """
     row = F.struct(*[F.col(c) for c in columns])
-    picked = df.groupBy("event_id").agg(
+    needed = df.select(*dict.fromkeys(["event_id", "ingest_time", *columns])).repartition("event_id")
+    picked = needed.groupBy("event_id").agg(
         F.min_by(row, F.struct(F.col("ingest_time"), row)).alias("row")
     )
     return picked.select("event_id", *[F.col(f"row.{c}").alias(c) for c in columns])

@@ -153,7 +153,8 @@ def predicate_problem(table: DataFrame, rule: Rule) -> str | None:
     """Check a rule's predicate against its event table without running a job.
 
     Returns ``"invalid_filter"`` when the text does not parse, names a missing
-    column, is not boolean, or the rule's dimension column is absent; else None.
+    column or is not boolean, ``"missing_dimension"`` when only the column the
+    rule reports on is absent; else None.
     Only the analyser runs here, on the driver.
     """
     try:
@@ -165,7 +166,7 @@ def predicate_problem(table: DataFrame, rule: Rule) -> str | None:
     except Exception:
         return "invalid_filter"
     if rule.dimension is not None and rule.dimension not in table.columns:
-        return "invalid_filter"
+        return "missing_dimension"
     return None
 
 
@@ -198,7 +199,7 @@ def predicate_problems(table: DataFrame, rules: list[Rule]) -> dict[int, str]:
         if not isinstance(t, T.BooleanType):
             problems[r.rule_id] = "invalid_filter"
         elif r.dimension is not None and r.dimension not in table.columns:
-            problems[r.rule_id] = "invalid_filter"
+            problems[r.rule_id] = "missing_dimension"
     return problems
 
 

@@ -12,7 +12,7 @@ from maskscope.operators.reports import overview_by
 from maskscope.operators.rules import collect_rules, rule_problems
 from maskscope.plans.reports import DEFAULT_CLIENT, DEFAULT_END, DEFAULT_START, client_rules
 from maskscope.sources.session import new_run_folder
-from maskscope.sources.tables import TableSource
+from maskscope.sources.tables import TableSource, table_source
 
 
 def _all_rules(src: TableSource):
@@ -38,7 +38,7 @@ def run_all_clients(
     to ``skipped_rules``; the overview is written partitioned by client, one
     folder per client. Reruns overwrite.
     """
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     countable, skipped = _all_rules(src)
     out = output_root.rstrip("/")
     _write_skipped(spark, skipped, out)
@@ -66,7 +66,7 @@ def run_monthly_overview(spark: SparkSession, root: str | None, output_root: str
     month's figures use only that month's events. A rerun replaces the whole
     overview. Rules that cannot be counted are written to ``skipped_rules``.
     """
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     countable, skipped = _all_rules(src)
     _write_skipped(spark, skipped, output_root)
     counts = count_by_rules(src.events(), countable, None, keys={"month": F.trunc(utc_date("time"), "month")}, by_dimension=False)
@@ -97,7 +97,7 @@ def window_comparison(
     Both windows are counted in one pass: the filter spans both and a period
     key says which one a row belongs to.
     """
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     _, rules = client_rules(src, client_code)
     now = DateWindow.of(start, end)
     before = now.previous()
@@ -126,7 +126,7 @@ def window_comparison(
 
 def channel_trend_weekly(spark: SparkSession, root: str | None, client_code=DEFAULT_CLIENT) -> DataFrame:
     """Weekly (ISO weeks, Monday start) masked rate per channel over all dates."""
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     _, rules = client_rules(src, client_code)
     counts = count_by_rules(src.events(), rules, None, keys={"week": F.trunc(utc_date("time"), "week")}, full=False, by_dimension=False)
     return (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ from maskscope.operators.rules import (
     rule_problems,
     rule_rows,
 )
+from maskscope.sources.rule_sheet import read_rule_sheet
 from maskscope.sources.session import new_run_folder
-from maskscope.sources.tables import TableSource
+from maskscope.sources.tables import TableSource, table_source
 
 DEFAULT_CLIENT = "hadsys1"
 DEFAULT_START = "2024-03-08"
@@ -78,7 +80,7 @@ def client_counts(
     Only ``wanted`` rules are counted, so tables that a report doesn't need
     are not read.
     """
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     _, rules = client_rules(src, client_code)
     chosen = [r for r in rules if wanted(r)]
     return count_by_rules(src.events(), chosen, DateWindow.of(start, end), by_dimension=by_dimension)
@@ -129,7 +131,7 @@ def publisher_impressions_report(
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display impressions."""
     counts = stored_counts(spark, root, client_code, start, end, _displays("impression_log"))
-    return rep.publisher_impressions_report(counts, TableSource(spark, root).site_lookup())
+    return rep.publisher_impressions_report(counts, table_source(spark, root).site_lookup())
 
 
 def publisher_clicks_report(
@@ -137,7 +139,7 @@ def publisher_clicks_report(
 ) -> DataFrame:
     """Masked rate and browser mix per publisher site for display clicks."""
     counts = stored_counts(spark, root, client_code, start, end, _displays("click_log"))
-    return rep.publisher_clicks_report(counts, TableSource(spark, root).site_lookup())
+    return rep.publisher_clicks_report(counts, table_source(spark, root).site_lookup())
 
 
 def overview_report_presented(
@@ -147,6 +149,27 @@ def overview_report_presented(
     return present_report(overview_report(spark, root, client_code, start, end), "overview")
 
 
+def channel_overview_report_presented(
+    spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """The channel overview as people read it."""
+    return present_report(channel_overview_report(spark, root, client_code, start, end), "channel_overview")
+
+
+def publisher_impressions_report_presented(
+    spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """The publisher report for display impressions as people read it."""
+    return present_report(publisher_impressions_report(spark, root, client_code, start, end), "publisher_impressions")
+
+
+def publisher_clicks_report_presented(
+    spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
+) -> DataFrame:
+    """The publisher report for display clicks as people read it."""
+    return present_report(publisher_clicks_report(spark, root, client_code, start, end), "publisher_clicks")
+
+
 def table_totals(spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Counted events per event table spelling."""
     return rep.table_totals(client_counts(spark, root, client_code, start, end, by_dimension=False))
@@ -165,18 +188,22 @@ def report_folder_name(client_name: str | None, client_id: int, window: DateWind
 
 def run_masked_report(
     spark: SparkSession,
-    root: str | None,
+    root: str | TableSource | None,
     output_root: str,
     client_code: str = DEFAULT_CLIENT,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     fmt: str = "parquet",
     presented: bool = False,
+    on_invalid: str = "fail",
 ) -> dict[str, str]:
     """Count one client's rules over the window and write the four reports.
 
     Fails before any event is read when no registered client matches the code,
-    or when any of the client's rules cannot be counted. The counts table is
+    or when any of the client's rules cannot be counted. With
+    ``on_invalid="skip"`` the other rules are counted, and those left out are
+    listed with their status in a fifth dataset, ``skipped_rules`` (blank
+    lines of the sheet, status ``inactive``, are passed over in silence). The counts table is
     written once under the run folder and the four reports are derived from
     that copy, so each event table is scanned exactly once. Rerunning with the
     same arguments overwrites the same folders. Returns report name to path.
@@ -187,7 +214,9 @@ def run_masked_report(
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unknown report format {fmt!r}")
-    src = TableSource(spark, root)
+    if on_invalid not in ("fail", "skip"):
+        raise ValueError(f"on_invalid is 'fail' or 'skip', not {on_invalid!r}")
+    src = table_source(spark, root)
     window = DateWindow.of(start, end)
     client = resolve_client(src.advertiser(), src.advertiser_infra(), src.infra_server(), client_code).first()
     if client is None:
@@ -195,8 +224,9 @@ def run_masked_report(
     rules = collect_rules(src.rules(), [int(client["client_id"])])
     events = src.events()
     problems = rule_problems(rules, events)
-    if problems:
+    if problems and on_invalid == "fail":
         raise InvalidRulesError(problems)
+    rules = [r for r in rules if r.rule_id not in problems]
 
     folder = f"{output_root.rstrip('/')}/{report_folder_name(client['client_name'], client['client_id'], window)}"
     counts_path = f"{folder}/_counts"
@@ -220,6 +250,11 @@ def run_masked_report(
         else:
             writer.parquet(path)
         paths[name] = path
+    if on_invalid == "skip":
+        skipped = [(rule_id, why) for rule_id, why in sorted(problems.items()) if why != "inactive"]
+        paths["skipped_rules"] = f"{folder}/skipped_rules"
+        listed = spark.createDataFrame(skipped, "rule_id int, status string").coalesce(1)
+        listed.write.mode("overwrite").option("header", "true").format(fmt).save(paths["skipped_rules"])
     return paths
 
 
@@ -232,6 +267,20 @@ def masked_report_run(
     return spark.read.parquet(paths["overview"]).orderBy(F.desc("source_table"))
 
 
+def rule_sheet_report_run(
+    spark, root, sheet_path, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END, output_root=None
+) -> DataFrame:
+    """Run the full report with the rules of an exported sheet alone; return the overview rows as written.
+
+    Rules that cannot be counted are skipped and listed by their line in the sheet.
+    """
+    src = table_source(spark, root)
+    sheet = replace(src, tables={**src.tables, "channel_rules": read_rule_sheet(spark, sheet_path)})
+    out = output_root or new_run_folder(spark, "reports")
+    paths = run_masked_report(spark, sheet, out, client_code, start, end, on_invalid="skip")
+    return spark.read.parquet(paths["overview"]).orderBy(F.desc("source_table"))
+
+
 def report_export(
     spark, root, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END, output_root=None
 ) -> DataFrame:

@@ -9,22 +9,22 @@ from maskscope.operators.counts import DateWindow
 from maskscope.operators.rules import collect_rules
 from maskscope.operators.rules import rule_status as rule_status_frame
 from maskscope.plans.reports import DEFAULT_CLIENT, DEFAULT_END, DEFAULT_START, client_rules
-from maskscope.sources.tables import TableSource
+from maskscope.sources.tables import table_source
 
 
 def rule_status(spark: SparkSession, root: str | None) -> DataFrame:
     """Every rule with its status and the event column it reports on."""
-    return rule_status_frame(TableSource(spark, root).rules())
+    return rule_status_frame(table_source(spark, root).rules())
 
 
 def rule_predicate_check(spark: SparkSession, root: str | None) -> DataFrame:
     """Active rules whose table is unknown or whose predicate cannot run."""
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     return CV.predicate_check(spark, collect_rules(src.rules()), src.events())
 
 
 def _client(spark, root, client_code):
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     client_id, rules = client_rules(src, client_code)
     if client_id is None:
         raise LookupError(f"no client matches code {client_code!r}")
@@ -57,5 +57,5 @@ def rule_match_volume(
 
 def dormant_rules(spark: SparkSession, root: str | None) -> DataFrame:
     """Active rules of any client that match none of that client's events."""
-    src = TableSource(spark, root)
+    src = table_source(spark, root)
     return CV.dormant_rules(spark, src.events(), collect_rules(src.rules()))

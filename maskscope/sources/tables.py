@@ -119,6 +119,11 @@ class TableSource:
         return self.read("infra_server")
 
 
+def table_source(spark: SparkSession, root: str | TableSource | None) -> TableSource:
+    """What a job reads from: a ready ``TableSource``, a folder of tables, or the catalog without either."""
+    return root if isinstance(root, TableSource) else TableSource(spark, root)
+
+
 def union_events(events: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """Stack the chosen columns of several event tables, tagged with ``source_table``.
 

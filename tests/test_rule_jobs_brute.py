@@ -68,12 +68,12 @@ def _dimension_ok(con, rule) -> bool:
     return dim in cols
 
 
-def _usable(con, rules):
+def _usable(con, rules, by_dimension=False):
     out = []
     for r in rules:
         if r["status"] != "active" or r["source_table"].lower() not in EVENT_TABLES:
             continue
-        if _runs(con, r["source_table"].lower(), r["filter_expr"]) and _dimension_ok(con, r):
+        if _runs(con, r["source_table"].lower(), r["filter_expr"]) and (not by_dimension or _dimension_ok(con, r)):
             out.append(r)
     return out
 
@@ -92,7 +92,7 @@ def scale(request):
 def test_all_clients_overview(spark, scale):
     root, con, rules = scale
     sums = defaultdict(lambda: [0] * len(COUNTERS))
-    for r in _usable(con, rules):
+    for r in _usable(con, rules, by_dimension=True):
         row = con.sql(
             f"SELECT {_select_counters()} FROM {r['source_table'].lower()} "
             f"WHERE client_id = {r['client_id']} AND {WINDOW} AND ({r['filter_expr']})"

@@ -65,7 +65,7 @@ def test_predicate_problems(spark):
         4: "invalid_filter",
         5: "unknown_table",
         6: "missing_filter",
-        7: "invalid_filter",
+        7: "missing_dimension",
     }
 
 
