@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -244,6 +245,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert found == {1: ("MIT", None), 2: ("MIT", "a/LICENSE"), 3: ("Apache-2.0", None), 4: (None, None), 5: (None, None), 6: ("MIT", "a/LICENSE")}
 
 
+def test_wrapped_notices_and_full_licence_texts(spark):
+    headers = dict(licenses.NOTICES).items()  # the last wording of each licence
+    rows, expected = [], {}
+    for width in range(50, 81, 5):
+        for name, text in headers:
+            lines = ["Copyright 2020 Some Author", "", *textwrap.wrap(text, width)]
+            path = f"{width}/{name}.py"
+            rows.append((path, "\n".join(f"# {line}" for line in lines) + "\nimport os\n\nprint(os.getcwd())\n"))
+            expected[path] = name
+    for name, text in licenses.full_texts():
+        for path in (f"{name}/COPYING", f"{name}/terms.txt"):
+            rows.append((path, "Copyright 2020 Some Author\n\n" + text))
+            expected[path] = name
+    rng = random.Random(3)
+    rows += [(f"prose/{i}", prose(rng, 100) + " of the software and the license") for i in range(100)]
+    files = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, path string, text string")
+    found = {r.path: r.licence for r in licenses.scan_licenses(files).collect() if r.licence}
+    assert found == expected
+
+
 def test_empty_tables(spark, empty):
     for run in (
         repeats.remove_repeated_strings,
