@@ -4,12 +4,14 @@ A gear rolling hash over the last 16 bytes decides where a chunk may end, so an
 insertion moves the cuts around it and no others. Chunks are cut at word starts
 (or between characters of scripts that write without spaces) and compared by
 digest across documents. The document with the smallest id keeps a shared
-chunk; elsewhere, runs of shared chunks that hold enough words are removed.
+chunk; elsewhere, runs of shared chunks that hold enough words are removed. In
+scripts without spaces, characters stand in for words.
 A single shared chunk is a common phrase, or a chance match of two digests, and stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,9 @@ GEAR = np.array([xxhash.xxh64_intdigest(bytes([b])) & 0xFFFF for b in range(256)
 WORD_CUT_BITS = 2  # of 4 word starts, one is a cut
 DENSE_CUT_BITS = 4  # of 16 characters without spaces, one is a cut
 MIN_RUN_WORDS = 20
+DENSE_WORD_CHARS = 2  # of scripts without spaces, as long as a word on average
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han; Korean and the Indian scripts have spaces.
+_DENSE = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -49,6 +54,16 @@ def digests(text: bytes, bounds: np.ndarray) -> np.ndarray:
     return np.array(found, np.uint64).view(np.int64)
 
 
+def holds_words(passage: bytes, least: int) -> bool:
+    """Whether a passage has at least ``least`` words, or as much text in scripts that write without spaces."""
+    if len(passage.split(None, least - 1)) >= least:
+        return True
+    if passage.isascii():
+        return False
+    dense = len(_DENSE.findall(passage.decode("utf-8", "replace")))
+    return len(passage.split()) + dense // DENSE_WORD_CHARS >= least
+
+
 def repeated_spans(text: bytes, shared: np.ndarray, min_words: int = MIN_RUN_WORDS) -> list[tuple[int, int]]:
     """Byte ranges of the maximal runs of chunks with digests in ``shared`` that hold at least ``min_words`` words."""
     if not len(shared):
@@ -57,7 +72,7 @@ def repeated_spans(text: bytes, shared: np.ndarray, min_words: int = MIN_RUN_WOR
     hit = np.concatenate([[0], np.isin(digests(text, bounds), shared), [0]]).astype(np.int8)
     starts, ends = np.flatnonzero(np.diff(hit) == 1), np.flatnonzero(np.diff(hit) == -1)
     spans = [(int(bounds[a]), int(bounds[b])) for a, b in zip(starts, ends)]
-    return [(a, b) for a, b in spans if len(text[a:b].split(None, min_words - 1)) >= min_words]
+    return [(a, b) for a, b in spans if holds_words(text[a:b], min_words)]
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

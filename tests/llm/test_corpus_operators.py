@@ -126,6 +126,23 @@ def test_chunks_resist_shifts_and_shared_passages_go(docs, rows):
     assert len(texts[63]) < len(rows[63][1]) - 150 and len(texts[64]) < len(rows[64][1]) - 150 and texts[65] is None
 
 
+def test_shared_passages_without_spaces_go(spark):
+    rng = random.Random(8)
+
+    def dense(first: int, n: int) -> str:
+        return "".join(chr(first + rng.randrange(50)) for _ in range(n))
+
+    # Made-up strings of Chinese, Japanese and Thai letters.
+    for first in (0x4E00, 0x3041, 0x0E01):
+        passage = dense(first, 300)
+        texts = [dense(first, 200) + passage, dense(first, 100) + passage + dense(first, 100), passage, dense(first, 200)]
+        found = chunks.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        left = {r.doc_id: r.text for r in found.select("doc.doc_id", "text").collect()}
+        assert left[0] == texts[0] and left[3] == texts[3]
+        assert len(left[1]) < 300 and len(left[2]) < 100
+    assert not chunks.holds_words(("\ud55c\uad6d\uc5b4\ub97c " * 15).encode(), 20)  # Korean has spaces, so words count
+
+
 def test_quality_measures():
     text = "one two # three\none two # three\n\n \nfour|five x x x x x x x"
     assert quality.measures(text.encode()) == (16, 40, 3, 1, 7)
