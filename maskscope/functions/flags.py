@@ -13,23 +13,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Prefix of an anonymised (masked) cookie id. The test is a plain prefix test on
-# the raw value: no trimming and no case folding.
-MASK_PREFIX = "0-"
-
-# Named browser buckets in report order, each with the lower-case substrings of
-# browser_version that put an event into it. An event can fall into several.
-BROWSER_TOKENS: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("safari", ("safari", "ios")),
-    ("chrome", ("chrome", "google")),
-    ("firefox", ("mozilla", "firefox")),
-    ("microsoft_ie", ("edge", "msie")),
-    ("opera", ("opera",)),
-    ("yandex", ("yandex",)),
-    ("android", ("android",)),
-)
-
-NAMED_BUCKETS: tuple[str, ...] = tuple(name for name, _ in BROWSER_TOKENS)
+from maskscope.functions.definitions import BROWSER_TOKENS, STANDARD, Definitions
+
+NAMED_BUCKETS: tuple[str, ...] = tuple(BROWSER_TOKENS)
 
 # All nine buckets in report order: the named ones, then "others" (a browser
 # string that matches no token) and "no_browser" (NULL or empty string).
@@ -47,12 +33,12 @@ def _any(conds: list[Column]) -> Column:
     return reduce(operator.or_, conds)
 
 
-def masked_flag(user_id: str | Column = "user_id") -> Column:
-    """True when the cookie id starts with the mask prefix; NULL ids are not masked."""
-    return F.coalesce(_col(user_id).startswith(MASK_PREFIX), F.lit(False))
+def masked_flag(user_id: str | Column = "user_id", definitions: Definitions = STANDARD) -> Column:
+    """True when the cookie id starts with a mask prefix; NULL ids are not masked."""
+    return F.coalesce(_any([_col(user_id).startswith(p) for p in definitions.mask_prefixes]), F.lit(False))
 
 
-def bucket_flags(browser: str | Column = "browser_version") -> dict[str, Column]:
+def bucket_flags(browser: str | Column = "browser_version", definitions: Definitions = STANDARD) -> dict[str, Column]:
     """Nine non-NULL booleans, one per bucket, keyed by bucket name.
 
     The "others" flag negates the OR of all named tokens *before* NULL is turned
@@ -61,7 +47,7 @@ def bucket_flags(browser: str | Column = "browser_version") -> dict[str, Column]
     """
     b = _col(browser)
     low = F.lower(b)
-    named = {name: _any([low.contains(t) for t in tokens]) for name, tokens in BROWSER_TOKENS}
+    named = {name: _any([low.contains(t) for t in definitions.browser_tokens[name]]) for name in NAMED_BUCKETS}
     flags = {name: F.coalesce(cond, F.lit(False)) for name, cond in named.items()}
     flags["others"] = F.coalesce(~_any(list(named.values())), F.lit(False))
     flags["no_browser"] = b.isNull() | (F.length(b) == 0)

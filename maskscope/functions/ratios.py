@@ -29,19 +29,21 @@ def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     return F.coalesce(F.try_divide(n, d), F.lit(0.0))
 
 
-def counter_aggregates(masked: str = "is_masked", prefix: str = "b_") -> list[Column]:
+def counter_aggregates(suffix: str = "") -> list[Column]:
     """The 20 counters over rows that carry a boolean masked flag and bucket flags.
 
+    ``suffix`` ends the names of the flags and of the counters made from them.
+
     ``total`` is ``count(*)``; the others are ``count_if`` of a flag, so every
     counter is an algebraic aggregate that Spark combines map-side before the
     shuffle.
     """
-    m = F.col(masked)
-    aggs = [F.count(F.lit(1)).alias("total"), F.count_if(m).alias("masked")]
+    m = F.col(f"is_masked{suffix}")
+    aggs = [F.count(F.lit(1)).alias(f"total{suffix}"), F.count_if(m).alias(f"masked{suffix}")]
     for b in BUCKETS:
-        flag = F.col(prefix + b)
-        aggs.append(F.count_if(flag).alias(b))
-        aggs.append(F.count_if(flag & m).alias(f"{b}_masked"))
+        flag = F.col(f"b_{b}{suffix}")
+        aggs.append(F.count_if(flag).alias(f"{b}{suffix}"))
+        aggs.append(F.count_if(flag & m).alias(f"{b}_masked{suffix}"))
     return aggs
 
 

@@ -16,12 +16,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maskscope.functions.definitions import STANDARD, Definitions
 from maskscope.functions.flags import BUCKETS, bucket_flags, masked_flag
 from maskscope.functions.ratios import COUNTER_COLUMNS, counter_aggregates
-from maskscope.operators.rules import Rule, rules_frame
+from maskscope.operators.rules import InvalidRulesError, Rule, rule_problems, rules_frame
 
 LABEL_COLUMNS = ("rule_id", "client_id", "pixel_type", "channel_type", "channel", "source_table")
 
@@ -62,6 +64,17 @@ class DateWindow:
         lo, hi = self.bounds()
         return (F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi))
 
+    def holds(self, events: DataFrame) -> Column:
+        """The condition for rows of ``events``, which also picks partitions.
+
+        Landed tables have a folder per ``event_date``, the UTC date of ``time``.
+        Spark can't tell that the two agree, so the dates are named as well and
+        only the window's folders are listed and read.
+        """
+        if "event_date" not in events.columns:
+            return self.condition()
+        return self.condition() & F.col("event_date").between(F.lit(self.start), F.lit(self.end))
+
 
 def _any(conds: list[Column]) -> Column:
     """The conditions joined by OR, as a balanced tree: a long chain would nest too deeply."""
@@ -93,11 +106,11 @@ class _Filter:
         return slot if one_client else F.when(F.col("client_id").isin(*self.clients), slot)
 
 
-def _distinct_filters(rules: Sequence[Rule]) -> tuple[dict[str, list[_Filter]], list[tuple[int, int, int]]]:
+def _distinct_filters(rules: Sequence[Rule], definitions: Definitions) -> tuple[dict[str, list[_Filter]], list[tuple[int, int, int]]]:
     """The distinct filters per table, and which (filter, client) each rule stands for."""
     users: dict[tuple[str, str, str], list[Rule]] = {}
     for r in rules:
-        users.setdefault((r.table, r.filter_expr, r.dimension), []).append(r)
+        users.setdefault((r.table, r.filter_expr, definitions.dimension(r.channel_type) or ""), []).append(r)
     by_table: dict[str, list[_Filter]] = {}
     uses = []
     for number, ((table, expr, dimension), rs) in enumerate(sorted(users.items())):
@@ -116,29 +129,31 @@ def _slot_rows(
     full: bool,
     require_time: bool,
     by_dimension: bool,
+    sets: Mapping[str, Definitions],
 ) -> DataFrame:
     """One row per (event, matching filter): keys, client, filter, dimension value and the flags."""
     clients = sorted({c for f in filters for c in f.clients})
     cond = F.col("client_id").isin(*clients)
     if window is not None:
-        cond = window.condition() & cond
+        cond = window.holds(events) & cond
     elif require_time:
         cond = F.col("time").isNotNull() & cond
     if len(clients) == 1:
         # One client's predicates can reach the scan; those of several clients
         # may fail on each other's rows and are evaluated behind a client test.
         cond = cond & _any([F.expr(f.expr) for f in filters])
-    flags = [masked_flag().alias("is_masked")]
-    if full:
-        flags += [c.alias(f"b_{name}") for name, c in bucket_flags().items()]
-    flag_names = ["is_masked"] + ([f"b_{b}" for b in BUCKETS] if full else [])
+    flags = {}
+    for suffix, definitions in sets.items():
+        flags[f"is_masked{suffix}"] = masked_flag(definitions=definitions)
+        if full:
+            flags |= {f"b_{name}{suffix}": c for name, c in bucket_flags(definitions=definitions).items()}
     exploded = events.where(cond).select(
         *[c.alias(k) for k, c in keys.items()],
         F.col("client_id").alias("slot_client"),
-        *flags,
+        *[c.alias(name) for name, c in flags.items()],
         F.explode(F.array(*[f.slot(by_dimension, len(clients) == 1) for f in filters])).alias("slot"),
     )
-    return exploded.where(F.col("slot").isNotNull()).select(*keys.keys(), "slot_client", "slot.*", *flag_names)
+    return exploded.where(F.col("slot").isNotNull()).select(*keys.keys(), "slot_client", "slot.*", *flags)
 
 
 def rule_slot_counts(
@@ -149,6 +164,8 @@ def rule_slot_counts(
     full: bool = True,
     require_time: bool = True,
     by_dimension: bool = True,
+    definitions: Definitions = STANDARD,
+    compared: Mapping[str, Definitions] | None = None,
 ) -> DataFrame | None:
     """Counters per (rule_id, dimension_id, keys), without labels; None without usable rules.
 
@@ -157,26 +174,28 @@ def rule_slot_counts(
     grouped once, so the plan holds a single aggregation (which a streaming
     query requires) and a single shuffle; the counts are then given to each
     rule that uses the filter. Without ``by_dimension`` the groups don't split
-    by dimension value, and ``dimension_id`` is NULL.
+    by dimension value, and ``dimension_id`` is NULL. ``compared`` names more
+    sets of definitions by a suffix; their counters follow, named with it.
     """
     keys = dict(keys or {})
+    sets = {"": definitions, **(compared or {})}
     usable = [r for r in rules if r.active and r.table in events]
     if not usable:
         return None
-    by_table, uses = _distinct_filters(usable)
+    by_table, uses = _distinct_filters(usable, definitions)
     parts = [
-        _slot_rows(events[table], filters, window, keys, full, require_time, by_dimension)
+        _slot_rows(events[table], filters, window, keys, full, require_time, by_dimension, sets)
         for table, filters in sorted(by_table.items())
     ]
     slots = reduce(DataFrame.unionByName, parts)
-    aggs = counter_aggregates() if full else counter_aggregates()[:2]
+    aggs = [c for suffix in sets for c in counter_aggregates(suffix)[: None if full else 2]]
     groups = ["filter_no", "slot_client", *(["dimension_id"] if by_dimension else []), *keys.keys()]
     counts = slots.groupBy(*groups).agg(*aggs)
     if not by_dimension:
         counts = counts.withColumn("dimension_id", F.lit(None).cast("string"))
     # One row per collected rule: small and of known size.
     used = F.broadcast(slots.sparkSession.createDataFrame(uses, "filter_no int, slot_client bigint, rule_id int"))
-    counters = COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2]
+    counters = [f"{c}{suffix}" for suffix in sets for c in (COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])]
     return counts.join(used, ["filter_no", "slot_client"]).select("rule_id", "dimension_id", *keys.keys(), *counters)
 
 
@@ -199,6 +218,7 @@ def count_by_rules(
     full: bool = True,
     require_time: bool = True,
     by_dimension: bool = True,
+    definitions: Definitions = STANDARD,
 ) -> DataFrame:
     """Count the events of each active rule per dimension value.
 
@@ -207,14 +227,22 @@ def count_by_rules(
     client, in the window when one is given. ``keys`` adds grouping columns
     computed from raw event columns (a day, a month). An event matching two
     rules counts for both. Rules that are not active, or that name a table not
-    in ``events``, count nothing; validate them first when that must fail.
+    in ``events``, count nothing; validate them first when that must fail. A
+    filter that does not fit its table raises ``InvalidRulesError``, which names the rule.
 
     Returns the label columns, ``dimension_id``, the keys and the counters
     (all 20 with ``full``, else ``total`` and ``masked``). Without
     ``by_dimension`` there is one group per rule and ``dimension_id`` is NULL.
     """
     keys = dict(keys or {})
-    counts = rule_slot_counts(events, rules, window, keys, full, require_time, by_dimension)
+    try:
+        counts = rule_slot_counts(events, rules, window, keys, full, require_time, by_dimension, definitions)
+    except AnalysisException as err:
+        # Spark's message doesn't say whose filter it is about.
+        problems = rule_problems([r for r in rules if r.active and r.table in events], dict(events), definitions)
+        if problems:
+            raise InvalidRulesError(problems) from err
+        raise
     if counts is None:
         spark = next(iter(events.values())).sparkSession
         counter_cols = list(COUNTER_COLUMNS if full else COUNTER_COLUMNS[:2])

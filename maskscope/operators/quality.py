@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maskscope.functions.flags import MASK_PREFIX, is_blank, utc_date
+from maskscope.functions.definitions import MASK_PREFIX
+from maskscope.functions.flags import is_blank, utc_date
 from maskscope.functions.ratios import ratio
 from maskscope.operators.breakdowns import per_table
 

@@ -16,17 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from maskscope.functions.definitions import STANDARD, Definitions
 from maskscope.functions.flags import is_blank
 
-# Known channel types (matched exactly, case-sensitive) and the event column
-# each one reports on, in this order.
-DIMENSION_COLUMNS: dict[str, str] = {
-    "Display": "site_id",
-    "Paid Search": "creative_size_id",
-    "Hosted Tag": "page_id",
-    "Conversions": "activity_type",
-}
-
 # Rule statuses in the order they are tested; the first that applies wins.
 STATUSES = (
     "inactive",
@@ -38,7 +30,7 @@ STATUSES = (
 )
 
 
-def status_column() -> Column:
+def status_column(definitions: Definitions = STANDARD) -> Column:
     """Why a rule can or cannot be counted, as one of ``STATUSES``."""
     table_blank = is_blank("source_table")
     filter_blank = is_blank("filter_expr")
@@ -48,15 +40,15 @@ def status_column() -> Column:
         .when(table_blank, "missing_table")
         .when(filter_blank, "missing_filter")
         .when(label_blank, "missing_label")
-        .when(~F.col("channel_type").isin(*DIMENSION_COLUMNS), "unknown_channel_type")
+        .when(~F.col("channel_type").isin(*definitions.dimension_columns), "unknown_channel_type")
         .otherwise("active")
     )
 
 
-def dimension_column() -> Column:
+def dimension_column(definitions: Definitions = STANDARD) -> Column:
     """Name of the event column a rule's channel type reports on, NULL if unknown."""
     expr = F.lit(None).cast("string")
-    for ctype, col in reversed(list(DIMENSION_COLUMNS.items())):
+    for ctype, col in reversed(list(definitions.dimension_columns.items())):
         expr = F.when(F.col("channel_type") == ctype, col).otherwise(expr)
     return expr
 
@@ -89,16 +81,12 @@ class Rule:
         """The event table the rule counts; names match in any case."""
         return self.source_table.lower() if self.source_table is not None else None
 
-    @property
-    def dimension(self) -> str | None:
-        return DIMENSION_COLUMNS.get(self.channel_type or "")
-
     @property
     def active(self) -> bool:
         return self.status == "active"
 
 
-def collect_rules(rules: DataFrame, client_ids: list[int] | None = None) -> list[Rule]:
+def collect_rules(rules: DataFrame, client_ids: list[int] | None = None, definitions: Definitions = STANDARD) -> list[Rule]:
     """Bring the rule sheet (optionally one client's part of it) to the driver.
 
     The sheet is small configuration; its rows become expressions of the plan.
@@ -106,10 +94,10 @@ def collect_rules(rules: DataFrame, client_ids: list[int] | None = None) -> list
     df = rules
     if client_ids is not None:
         df = df.where(F.col("client_id").isin(*client_ids))
-    return as_rules(rule_rows(df).collect())
+    return as_rules(rule_rows(df, definitions).collect())
 
 
-def rule_rows(rules: DataFrame) -> DataFrame:
+def rule_rows(rules: DataFrame, definitions: Definitions = STANDARD) -> DataFrame:
     """The rule sheet typed, with each rule's status: the fields of ``Rule``."""
     return rules.select(
         F.col("rule_id").cast("int").alias("rule_id"),
@@ -119,7 +107,7 @@ def rule_rows(rules: DataFrame) -> DataFrame:
         "channel",
         "source_table",
         "filter_expr",
-        status_column().alias("status"),
+        status_column(definitions).alias("status"),
     )
 
 
@@ -149,7 +137,7 @@ def rules_frame(spark, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def predicate_problem(table: DataFrame, rule: Rule) -> str | None:
+def predicate_problem(table: DataFrame, rule: Rule, definitions: Definitions = STANDARD) -> str | None:
     """Check a rule's predicate against its event table without running a job.
 
     Returns ``"invalid_filter"`` when the text does not parse, names a missing
@@ -165,7 +153,7 @@ def predicate_problem(table: DataFrame, rule: Rule) -> str | None:
         table.where(pred).schema
     except Exception:
         return "invalid_filter"
-    if rule.dimension is not None and rule.dimension not in table.columns:
+    if definitions.dimension(rule.channel_type) not in (None, *table.columns):
         return "missing_dimension"
     return None
 
@@ -179,7 +167,7 @@ class InvalidRulesError(ValueError):
         super().__init__(f"{len(self.problems)} rule(s) cannot be counted: {listed}")
 
 
-def predicate_problems(table: DataFrame, rules: list[Rule]) -> dict[int, str]:
+def predicate_problems(table: DataFrame, rules: list[Rule], definitions: Definitions = STANDARD) -> dict[int, str]:
     """``predicate_problem`` for many rules of one table, analysing them together.
 
     All predicates are analysed in one projection and one filter; only when
@@ -193,17 +181,17 @@ def predicate_problems(table: DataFrame, rules: list[Rule]) -> dict[int, str]:
         types = [f.dataType for f in analysed.schema.fields]
         table.where(reduce(operator.and_, preds)).schema
     except Exception:
-        return {r.rule_id: why for r in rules if (why := predicate_problem(table, r))}
+        return {r.rule_id: why for r in rules if (why := predicate_problem(table, r, definitions))}
     problems = {}
     for r, t in zip(rules, types):
         if not isinstance(t, T.BooleanType):
             problems[r.rule_id] = "invalid_filter"
-        elif r.dimension is not None and r.dimension not in table.columns:
+        elif definitions.dimension(r.channel_type) not in (None, *table.columns):
             problems[r.rule_id] = "missing_dimension"
     return problems
 
 
-def rule_problems(rules: list[Rule], events: dict[str, DataFrame]) -> dict[int, str]:
+def rule_problems(rules: list[Rule], events: dict[str, DataFrame], definitions: Definitions = STANDARD) -> dict[int, str]:
     """Every rule that cannot be counted, with the reason (status or predicate check)."""
     problems: dict[int, str] = {}
     by_table: dict[str, list[Rule]] = {}
@@ -215,5 +203,5 @@ def rule_problems(rules: list[Rule], events: dict[str, DataFrame]) -> dict[int,
         else:
             by_table.setdefault(r.table, []).append(r)
     for table, trs in by_table.items():
-        problems.update(predicate_problems(events[table], trs))
+        problems.update(predicate_problems(events[table], trs, definitions))
     return problems

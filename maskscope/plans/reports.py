@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskscope.functions.definitions import STANDARD, Definitions
 from maskscope.functions.ratios import COUNTER_COLUMNS
 from maskscope.operators import reports as rep
 from maskscope.operators.clients import code_matches, resolve_client
@@ -196,14 +197,18 @@ def run_masked_report(
     fmt: str = "parquet",
     presented: bool = False,
     on_invalid: str = "fail",
+    hosted_only: bool = False,
+    definitions: Definitions = STANDARD,
 ) -> dict[str, str]:
     """Count one client's rules over the window and write the four reports.
 
     Fails before any event is read when no registered client matches the code,
-    or when any of the client's rules cannot be counted. With
+    or when any of the client's rules cannot be counted; blank lines of the
+    sheet (status ``inactive``) are passed over. With
     ``on_invalid="skip"`` the other rules are counted, and those left out are
-    listed with their status in a fifth dataset, ``skipped_rules`` (blank
-    lines of the sheet, status ``inactive``, are passed over in silence). The counts table is
+    listed with their status in a fifth dataset, ``skipped_rules``. Where
+    clients share a code, the lowest client id is meant, as in every report;
+    with ``hosted_only``, the lowest that has a reporting server. The counts table is
     written once under the run folder and the four reports are derived from
     that copy, so each event table is scanned exactly once. Rerunning with the
     same arguments overwrites the same folders. Returns report name to path.
@@ -221,26 +226,22 @@ def run_masked_report(
     client = resolve_client(src.advertiser(), src.advertiser_infra(), src.infra_server(), client_code).first()
     if client is None:
         raise LookupError(f"no registered client with a reporting server matches code {client_code!r}")
-    rules = collect_rules(src.rules(), [int(client["client_id"])])
+    if not hosted_only:
+        client = src.advertiser().where(code_matches(client_code)).orderBy("client_id").first()
+    rules = [r for r in collect_rules(src.rules(), [int(client["client_id"])], definitions) if r.status != "inactive"]
     events = src.events()
-    problems = rule_problems(rules, events)
+    problems = rule_problems(rules, events, definitions)
     if problems and on_invalid == "fail":
         raise InvalidRulesError(problems)
     rules = [r for r in rules if r.rule_id not in problems]
 
     folder = f"{output_root.rstrip('/')}/{report_folder_name(client['client_name'], client['client_id'], window)}"
     counts_path = f"{folder}/_counts"
-    count_by_rules(events, rules, window).write.mode("overwrite").parquet(counts_path)
+    count_by_rules(events, rules, window, definitions=definitions).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     lookup = src.site_lookup()
-    reports = {
-        "overview": rep.overview_report(counts),
-        "channel_overview": rep.channel_overview_report(counts),
-        "publisher_impressions": rep.publisher_impressions_report(counts, lookup),
-        "publisher_clicks": rep.publisher_clicks_report(counts, lookup),
-    }
     paths = {}
-    for name, df in reports.items():
+    for name, df in rep.all_reports(counts, lookup).items():
         path = f"{folder}/{name}"
         out = present_report(df, name) if presented else df
         # The overviews have a row per table or channel; publishers have no bound.
@@ -251,9 +252,8 @@ def run_masked_report(
             writer.parquet(path)
         paths[name] = path
     if on_invalid == "skip":
-        skipped = [(rule_id, why) for rule_id, why in sorted(problems.items()) if why != "inactive"]
         paths["skipped_rules"] = f"{folder}/skipped_rules"
-        listed = spark.createDataFrame(skipped, "rule_id int, status string").coalesce(1)
+        listed = spark.createDataFrame(sorted(problems.items()), "rule_id int, status string").coalesce(1)
         listed.write.mode("overwrite").option("header", "true").format(fmt).save(paths["skipped_rules"])
     return paths
 
@@ -277,7 +277,7 @@ def rule_sheet_report_run(
     src = table_source(spark, root)
     sheet = replace(src, tables={**src.tables, "channel_rules": read_rule_sheet(spark, sheet_path)})
     out = output_root or new_run_folder(spark, "reports")
-    paths = run_masked_report(spark, sheet, out, client_code, start, end, on_invalid="skip")
+    paths = run_masked_report(spark, sheet, out, client_code, start, end, on_invalid="skip", hosted_only=True)
     return spark.read.parquet(paths["overview"]).orderBy(F.desc("source_table"))
 
 

@@ -42,7 +42,7 @@ def test_unknown_client_is_an_error(spark, source, tmp_path):
 def test_invalid_rules_stop_a_run_unless_skipped(spark, source, tmp_path):
     with pytest.raises(InvalidRulesError) as err:
         reports.run_masked_report(spark, source, str(tmp_path), "acme1", *WINDOW)
-    assert set(err.value.problems) == {2, 3, 4}
+    assert set(err.value.problems) == {2, 3}
     for _ in range(2):  # a rerun replaces the first
         paths = reports.run_masked_report(spark, source, str(tmp_path), "acme1", *WINDOW, on_invalid="skip")
     overview = spark.read.parquet(paths["overview"]).collect()
@@ -69,3 +69,29 @@ def test_duplicates_shuffle_each_row_once(spark, source):
     table = {"impression_log": source.read("impression_log")}
     plan = duplicate_events(table)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def with_tables(source: TableSource, **tables) -> TableSource:
+    return TableSource(source.spark, tables={**source.tables, **tables})
+
+
+def test_blank_lines_of_the_sheet_do_not_stop_a_run(spark, source, tmp_path):
+    kept = with_tables(source, channel_rules=source.rules().where("rule_id IN (1, 4)"))
+    rows = reports.masked_report_run(spark, kept, "acme1", *WINDOW, str(tmp_path)).collect()
+    assert [(r["source_table"], r["total"]) for r in rows] == [("impression_log", 2)]
+
+
+def test_a_run_and_its_overview_mean_the_same_client(spark, source, tmp_path):
+    # Made up: a client without a server has the same code and a lower id.
+    clients = spark.createDataFrame([(0, "Acme old", "ACME1"), (1, "Acme", "acme1")], "client_id bigint, client_name string, client_code string")
+    kept = with_tables(source, advertiser=clients, channel_rules=source.rules().where("rule_id = 1"))
+    assert reports.masked_report_run(spark, kept, "acme1", *WINDOW, str(tmp_path)).collect() == []
+    assert reports.overview_report(spark, kept, "acme1", *WINDOW).collect() == []
+    hosted = reports.run_masked_report(spark, kept, str(tmp_path), "acme1", *WINDOW, hosted_only=True)
+    assert spark.read.parquet(hosted["overview"]).count() == 1
+
+
+@pytest.mark.parametrize("report", [reports.overview_report, reports.channel_overview_report, reports.publisher_impressions_report])
+def test_every_report_names_a_broken_filter(spark, source, report):
+    with pytest.raises(InvalidRulesError, match="rule 2: invalid_filter"):
+        report(spark, source, "acme1", *WINDOW)
