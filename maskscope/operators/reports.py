@@ -17,11 +17,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maskscope.functions.ratios import bucket_ratios, ratio, summed_counters
+from maskscope.functions.ratios import BUCKET_RATIO_COLUMNS, bucket_ratios, ratio, summed_counters
 
 UNKNOWN_SITE = "Unknown"
 
 
+_LEADING = {
+    "overview": "source_table string, total bigint, masked_rate double",
+    "channel_overview": "source_table string, channel string, total bigint, channel_share double, masked_rate double, masked_share double",
+    "publisher_impressions": "site string, total bigint, publisher_share double, masked_rate double, masked_share double",
+    "publisher_clicks": "site string, total bigint, publisher_share double, masked_rate double, masked_share double",
+}
+
+
+def report_schema(name: str, by: str) -> str:
+    """Columns of a written report with its ``by`` columns, to read it back even if it has no rows."""
+    return ", ".join([_LEADING[name], *[f"{c} double" for c in BUCKET_RATIO_COLUMNS], by])
+
+
 def table_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counted events per ``source_table`` spelling: the channel-share denominator."""
     return counts.groupBy(*by, "source_table").agg(F.sum("total").cast("bigint").alias("total"))

@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskscope.functions.definitions import BROWSER_TOKENS, DIMENSION_COLUMNS, MASK_PREFIX, STANDARD, Definitions
 from maskscope.functions.flags import utc_date
 from maskscope.functions.ratios import ratio
 from maskscope.operators.counts import DateWindow, count_by_rules
+from maskscope.operators.impact import definition_impact
 from maskscope.operators.reports import overview_by
 from maskscope.operators.rules import collect_rules, rule_problems
 from maskscope.plans.reports import DEFAULT_CLIENT, DEFAULT_END, DEFAULT_START, client_rules
 from maskscope.sources.session import new_run_folder
 from maskscope.sources.tables import TableSource, table_source
 
+IMPACT_SCHEMA = (
+    "client_id bigint, source_table string, bucket string, events_now bigint, masked_now bigint, masked_rate_now double, "
+    "events_proposed bigint, masked_proposed bigint, masked_rate_proposed double"
+)
+
 
 def _all_rules(src: TableSource):
     """Every client's rules, split into countable ones and (client, rule, status) of the rest."""
@@ -89,6 +96,38 @@ def monthly_overview_all_clients(spark: SparkSession, root: str | None, output_r
     return written.select(F.col("client_id").cast("bigint"), F.col("month").cast("date"), *cols)
 
 
+# A proposal to judge: masked ids with one more zero, newer names of browsers, and a channel type of its own for social media.
+PROPOSED = Definitions(
+    mask_prefixes=(MASK_PREFIX, "00-"),
+    browser_tokens={
+        **BROWSER_TOKENS,
+        "chrome": (*BROWSER_TOKENS["chrome"], "chromium", "crios"),
+        "microsoft_ie": (*BROWSER_TOKENS["microsoft_ie"], "ie 11"),
+        "yandex": (*BROWSER_TOKENS["yandex"], "yabrowser"),
+    },
+    dimension_columns={**DIMENSION_COLUMNS, "Social": "creative_size_id"},
+)
+
+
+def definition_change_impact(
+    spark: SparkSession,
+    root: str | None,
+    now: Definitions = STANDARD,
+    proposed: Definitions = PROPOSED,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+) -> DataFrame:
+    """Every client's events and masked events under the definitions in use and under proposed ones."""
+    src = table_source(spark, root)
+    sheet = src.rules()
+    events = src.events()
+    rules = [[r for r in collect_rules(sheet, definitions=d) if r.active] for d in (now, proposed)]
+    found = definition_impact(events, *rules, DateWindow.of(start, end), now, proposed)
+    if found is None:
+        return spark.createDataFrame([], IMPACT_SCHEMA)
+    return found
+
+
 def window_comparison(
     spark: SparkSession, root: str | None, client_code=DEFAULT_CLIENT, start=DEFAULT_START, end=DEFAULT_END
 ) -> DataFrame:
