@@ -199,6 +199,34 @@ def rule_slot_counts(
     return counts.join(used, ["filter_no", "slot_client"]).select("rule_id", "dimension_id", *keys.keys(), *counters)
 
 
+def matched_events(
+    events: Mapping[str, DataFrame],
+    rules: Sequence[Rule],
+    keys: Mapping[str, Column],
+    window: DateWindow | None = None,
+    labels: Sequence[str] = ("channel_type", "channel"),
+) -> DataFrame:
+    """One row per event and active rule that matches it: client_id, the ``keys`` and the rule's ``labels``.
+
+    Tables are scanned once each, as for the counts. Rows without a time are left out.
+    """
+    usable = [r for r in rules if r.active and r.table in events]
+    by_table, uses = _distinct_filters(usable, STANDARD)
+    parts = [
+        _slot_rows(events[table], filters, window, keys, False, True, False, {"": STANDARD}).drop("is_masked")
+        for table, filters in sorted(by_table.items())
+    ]
+    spark = next(iter(events.values())).sparkSession
+    if not parts:
+        base = next(iter(events.values())).where(F.lit(False))
+        return base.select("client_id", *[c.alias(k) for k, c in keys.items()], *[F.lit(None).cast("string").alias(n) for n in labels])
+    # One row per collected rule: small and of known size.
+    used = spark.createDataFrame(uses, "filter_no int, slot_client bigint, rule_id int")
+    named = used.join(F.broadcast(rules_frame(spark, usable).select("rule_id", *labels)), "rule_id").drop("rule_id").distinct()
+    matches = reduce(DataFrame.unionByName, parts).join(F.broadcast(named), ["filter_no", "slot_client"])
+    return matches.select(F.col("slot_client").alias("client_id"), *keys, *labels)
+
+
 def attach_labels(counts: DataFrame, rules: Sequence[Rule], keys: Sequence[str] = (), full: bool = True) -> DataFrame:
     """Join the rule labels to unlabelled counts.
 
