@@ -141,14 +141,16 @@ def stated_licenses(files: DataFrame) -> DataFrame:
         ", ".join(["term string", "rarity double", *(f"{c} double" for c in shares + held)]),
     )
 
-    likely = files.where(F.col("text").rlike(telling)).select("path", "text")
+    # A file that may state a licence is shuffled once, as a text. All that is
+    # counted for it is grouped by (path, file, ...), so it stays in one task.
+    likely = files.where(F.col("text").rlike(telling)).select("path", F.xxhash64("path", "text").alias("file"), "text")
+    likely = likely.dropDuplicates(["path", "file"])
     pieces, runs = _line_runs(F.col("text"), telling)
-    parts = (
-        likely.select("path", F.posexplode(pieces).alias("at", "piece"))
-        .select("path", "at", F.posexplode(runs).alias("part", "words"))
-        .unionByName(likely.select("path", F.lit(-1).alias("at"), F.lit(0).alias("part"), F.col("text").alias("words")))
+    whole = F.array(F.array("text"))  # the first piece, one long line
+    parts = likely.select("path", "file", F.posexplode(F.concat(whole, pieces)).alias("at", "piece")).select(
+        "path", "file", "at", F.posexplode(runs).alias("part", "words")
     )
-    unit = ["path", "at", "part"]
+    unit = ["path", "file", "at", "part"]
     counted = (
         parts.select(*unit, F.explode(terms(F.col("words"))).alias("term"))
         .groupBy(*unit, "term")
@@ -166,7 +168,7 @@ def stated_licenses(files: DataFrame) -> DataFrame:
         fits = cosine >= MIN_COSINE
         if i < len(full):
             # A full text names other licences in passing, so it goes before the notices inside it.
-            fits &= F.col("at") < 0
+            fits &= F.col("at") == 0
             rank, lack = 0, F.lit(0.0)
         else:
             # Notices share most of their words: the one with the most words found and the fewest missing is meant.
