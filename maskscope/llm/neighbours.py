@@ -6,7 +6,10 @@ vector a first list of neighbours. Each round of NN-descent compares the
 neighbours of every vector with each other and keeps the best, until the lists
 hold nearly all links that a brute-force audit of some vectors finds. A list
 that is full of links is saturated: it is enlarged to the vector's whole group,
-compared tile by tile, and only counts leave a tile.
+compared tile by tile, and only counts leave a tile. A saturated list can hide a
+link to another group, since nearer vectors of the own group fill it. So such
+vectors get a second list, of the nearest outside their group, found in the same
+way. Groups that this links are merged, and the search is repeated until it finds nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ TILE_ROWS = 1024
 AUDITED = 200  # vectors compared with all others of their label, at most
 TARGET_RECALL = 0.99
 MAX_ROUNDS = 8
+OUTER_ROUNDS = 3  # rounds of descent for the nearest vectors of other groups
 
 _PAIRS = "node long, other long, cosine double"
 
@@ -45,6 +49,17 @@ def _pairs(nodes: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.Tab
     return pa.table({"node": nodes, "other": others, "cosine": cosines})
 
 
+_SAME = -2.0  # stands for the cosine of two vectors of one group
+
+
+def _outer_cosines(table: pa.Table, vectors: np.ndarray) -> np.ndarray:
+    """Cosines of all pairs of different groups."""
+    roots = table.column("root").to_numpy()
+    cosines = vectors @ vectors.T
+    cosines[roots[:, None] == roots[None, :]] = _SAME
+    return cosines
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: neither null nor zero, all components finite."""
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
@@ -60,7 +75,10 @@ def _best(pairs: DataFrame, size: int = LIST_SIZE) -> DataFrame:
 
 
 def first_lists(nodes: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """Lists from blocks of vectors on the same side of random hyperplanes, and links that bridge each block."""
+    """Lists from blocks of vectors on the same side of random hyperplanes, and links that bridge each block.
+
+    Vectors with one ``root`` are not neighbours; at the start, each is its own.
+    """
     planes = max(0, math.ceil(math.log2(max(n, 1) / BLOCK_ROWS)))
 
     def sides(table: pa.Table) -> np.ndarray:
@@ -81,8 +99,8 @@ def first_lists(nodes: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     kind = nodes.schema["label"].dataType.simpleString()
     vector = nodes.schema["vector"].dataType.simpleString()
     dealt = checkpointed(
-        nodes.select("node", "label", "vector").mapInArrow(
-            deal, f"node long, label {kind}, vector {vector}, deal long, side long"
+        nodes.select("node", "label", "vector", "root").mapInArrow(
+            deal, f"node long, label {kind}, vector {vector}, root long, deal long, side long"
         )
     )
     cell = ["label", "dims", "deal", "side"]
@@ -93,8 +111,7 @@ def first_lists(nodes: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
 
     def compare(table: pa.Table) -> pa.Table:
         ids, vectors = table.column("node").to_numpy(), _matrix(table, "vector")
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -2)
+        cosines = _outer_cosines(table, vectors)
         k = min(LIST_SIZE, len(ids) - 1)
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), np.int64)
         row = np.repeat(np.arange(len(ids)), k)
@@ -104,26 +121,30 @@ def first_lists(nodes: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
         tied = np.flatnonzero(linked.any(axis=1))
         first = linked[tied].argmax(axis=1)
         row, near = np.concatenate([row, tied]), np.concatenate([near, first])
-        return _pairs(ids[row], ids[near], cosines[row, near])
+        outside = cosines[row, near] > _SAME
+        return _pairs(ids[row[outside]], ids[near[outside]], cosines[row, near][outside])
 
-    found = checkpointed(blocks.select("node", "vector", *cell, "block").groupBy(*cell, "block").applyInArrow(compare, _PAIRS))
+    found = checkpointed(blocks.select("node", "vector", "root", *cell, "block").groupBy(*cell, "block").applyInArrow(compare, _PAIRS))
     return _best(found), found.where(F.col("cosine") >= MIN_COSINE)
 
 
-def descend(lists: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round: compare the neighbours of every node with each other and keep each node's best."""
+def descend(lists: DataFrame, nodes: DataFrame, inner: DataFrame | None = None) -> DataFrame:
+    """One round: compare the neighbours of every node with each other and keep each node's best.
+
+    ``inner`` has lists of neighbours inside the own group, which lead on to their neighbours outside.
+    """
     worst = lists.groupBy("node").agg(
         F.when(F.count(F.lit(1)) >= LIST_SIZE, F.min("cosine")).otherwise(F.lit(-2.0)).alias("worst")
     )
-    known = nodes.join(worst, "node", "left").select("node", "vector", F.coalesce("worst", F.lit(-2.0)).alias("worst"))
-    around = lists.select(F.col("node").alias("centre"), F.col("other").alias("node"))
+    known = nodes.join(worst, "node", "left").select("node", "vector", "root", F.coalesce("worst", F.lit(-2.0)).alias("worst"))
+    steps = lists if inner is None else lists.unionByName(inner)
+    around = steps.select(F.col("node").alias("centre"), F.col("other").alias("node"))
     around = around.unionByName(nodes.select(F.col("node").alias("centre"), "node")).join(known, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, vectors = table.column("node").to_numpy(), _matrix(table, "vector")
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -3)
-        row, near = np.nonzero(cosines > table.column("worst").to_numpy()[:, None])
+        cosines = _outer_cosines(table, vectors)
+        row, near = np.nonzero(cosines > np.maximum(table.column("worst").to_numpy(), _SAME)[:, None])
         return _pairs(ids[row], ids[near], cosines[row, near])
 
     return _best(lists.unionByName(around.groupBy("centre").applyInArrow(compare, _PAIRS)))
@@ -161,6 +182,23 @@ def recall(lists: DataFrame, truth: DataFrame) -> float:
     return (row["found"] or 0) / row["n"] if row["n"] else 1.0
 
 
+def outer_links(nodes: DataFrame, inner: DataFrame) -> DataFrame:
+    """(node, other): links between different groups of ``nodes`` (node, label, vector, root); ``inner`` has their usual lists."""
+    lists, bridges = first_lists(nodes, nodes.count())
+    among = inner.join(nodes.select("node"), "node", "left_semi").join(nodes.select(F.col("node").alias("other")), "other", "left_semi")
+    among = checkpointed(among.select("node", "other", "cosine"))
+    for _ in range(OUTER_ROUNDS):
+        lists = checkpointed(descend(lists, nodes, among))
+    return checkpointed(lists.where(F.col("cosine") >= MIN_COSINE).unionByName(bridges).select("node", "other").distinct())
+
+
+def group_recall(placed: DataFrame, truth: DataFrame) -> float:
+    """Share of the audited vectors' links whose two ends are in one group."""
+    here, there = (placed.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in ("node", "other"))
+    row = truth.join(here, "node").join(there, "other").agg(F.count_if(F.col("node_root") == F.col("other_root")), F.count(F.lit(1))).first()
+    return row[0] / row[1] if row[1] else 1.0
+
+
 def _full_counts(saturated: DataFrame, members: DataFrame) -> DataFrame:
     """(node, links) of saturated nodes against all ``members`` (node, root, vector, copies) of their group."""
     tiles = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("tiles"))
@@ -197,7 +235,7 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     good = F.col("label").isNotNull() & usable(F.col("embedding"))
     rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"), good.alias("good"))
     classes = rows.where("good").groupBy("label", "vector").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first"))
-    nodes = checkpointed(classes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = checkpointed(classes.withColumn("node", F.monotonically_increasing_id()).withColumn("root", F.col("node")))
     n = nodes.count()
     lists, bridges = first_lists(nodes, n)
     truth = audit(nodes, n)
@@ -207,11 +245,20 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
             break
 
     near = lists.where(F.col("cosine") >= MIN_COSINE).select("node", "other")
+    saturated = checkpointed(near.groupBy("node").count().where(F.col("count") >= LIST_SIZE).select("node"))
     links = near.unionByName(bridges.select("node", "other"))
-    links = checkpointed(links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct())
-    roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    saturated = near.groupBy("node").count().where(F.col("count") >= LIST_SIZE).select("node")
+    while True:
+        links = checkpointed(links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct())
+        roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+        placed = checkpointed(nodes.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        # A link is missed only if nearer ones fill the lists of both its ends.
+        found = outer_links(placed.join(saturated, "node", "left_semi"), lists)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+    reached = group_recall(placed, truth)
+    if reached < TARGET_RECALL:
+        raise RuntimeError(f"only {reached:.1%} of the audited links were found; more deals or longer lists are needed")
     crowded = placed.join(saturated, "node", "left_semi").select("root").distinct()
     full = _full_counts(saturated, placed.join(crowded, "root", "left_semi").select("node", "root", "vector", "copies"))
     listed = links.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(
