@@ -3,10 +3,10 @@
 ``count_ngrams`` counts the byte n-grams of every text, ``estimate`` turns the
 counts into modified, interpolated Kneser-Ney probabilities with joins, and
 ``CharModels`` holds the result as sorted arrays of hashes beside their log
-probabilities. A hash is the n-gram modulo a prime below 2^24, so a label's
-arrays can never exceed 2^24 entries each, however large the corpus is: that is
-what bounds the copy each task receives. N-grams that share a hash share the
-mean of their log probabilities.
+probabilities. A hash is the n-gram modulo a prime just below 2^32. The arrays
+grow with the different n-grams of the corpus, so an n-gram that no text has is
+taken for a known one in a hundred cases at most while a label has 40 million.
+N-grams that share a hash share the mean of their log probabilities.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from maskscope.llm.text import checkpointed, rows_of
 
 ORDER = 5  # bytes of the longest n-gram, unless the caller says otherwise
-HASHES = 16777213  # the largest prime below 2^24
+HASHES = 4294967291  # the largest prime below 2^32
 NO_CONTEXT = float(np.log(1 / 256))  # every byte alike
 BLOCK = 1 << 18  # bytes of text handled at a time
 TASK_BYTES = 16 << 20  # of text that a task counts, at least
@@ -161,7 +161,7 @@ def estimate(counts: DataFrame, tasks: int, order: int = ORDER) -> DataFrame:
     table = entries[0]
     for more in entries[1:]:
         table = table.unionByName(more)
-    return table.groupBy("label", "kind", (F.col("key") % HASHES).cast("int").alias("hash")).agg(
+    return table.groupBy("label", "kind", (F.col("key") % HASHES).alias("hash")).agg(
         F.avg("v").cast("float").alias("value")
     )
 
@@ -219,12 +219,8 @@ class CharModels:
         totals, size = np.zeros(len(labels)), 0
         for piece in _pieces(text) if text else [b""]:
             grams = ngrams(piece, self.order)
-            mark = np.uint64(1 << 8 * self.order)
-            # Sorting by hash first makes the look-ups run through the arrays in order.
-            packed = np.sort((((grams + mark) % np.uint64(HASHES)) << np.uint64(8 * self.order)) | grams)
-            starts = np.flatnonzero(np.concatenate([[True], packed[1:] != packed[:-1]]))
-            repeats = np.diff(np.append(starts, len(packed)))
-            distinct = packed[starts] & (mark - np.uint64(1))
+            # In the order of the n-grams, look-ups run through the arrays in long stretches.
+            distinct, repeats = np.unique(grams, return_counts=True)
             size += len(grams)
             for i, label in enumerate(labels):
                 if label in self.arrays:

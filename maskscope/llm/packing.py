@@ -39,26 +39,34 @@ class WordEncoder:
 
     The tokenizer ignores case, drops white space and joins no characters
     across it, so the ids of a text are those of its words in a row, and each
-    word is encoded once.
+    word is encoded once. A text that holds the name of one of the tokenizer's
+    own markers, which become one id wherever they stand, is encoded in one go.
     """
 
     def __init__(self, vocabulary: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.cached_words = cached_words
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        split = [t.lower().replace(b"\n", b" ").decode().split(" ") for t in texts]
+        marked = {i for i, t in enumerate(texts) if any(m in t for m in self.markers)}
+        split = [[] if i in marked else t.lower().replace(b"\n", b" ").decode().split(" ") for i, t in enumerate(texts)]
         if len(self.known) > self.cached_words:
             self.known = {}
         new = list({w for words in split for w in words}.difference(self.known))
+        # Upper-case lookalikes of a marker have become its name by now, but are ordinary words.
+        self.tokenizer.encode_special_tokens = True
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = struct.pack(f"<{len(found)}I", *found.ids)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        self.tokenizer.encode_special_tokens = False
+        for i, words in enumerate(split):
+            if i in marked:
+                yield np.array(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

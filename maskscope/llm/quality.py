@@ -62,16 +62,20 @@ def measures(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def is_ordinary(text: bytes) -> bool:
-    """Whether a text is set in ordinary typography: a symbol per ten words at most, few capitals."""
+    """Whether a text is set in ordinary typography: a symbol per ten words at most, few capitals.
+
+    Letters outside ASCII count as small ones, so that an abbreviation in
+    Latin capitals doesn't outweigh a text in another script.
+    """
     data = np.frombuffer(text, np.uint8)
     kinds = np.bincount(data, minlength=256)
     words = int(kinds[[9, 10, 11, 12, 13, 32]].sum()) + 1
-    capitals, small = int(kinds[65:91].sum()), int(kinds[97:123].sum())
+    capitals, small = int(kinds[65:91].sum()), int(kinds[97:123].sum() + kinds[0xC2:].sum())
     return 10 * int(kinds[list(SYMBOLS)].sum()) <= words and 4 * capitals <= small
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, the measures, base_failed, language, perplexity, kept) for every row of ``docs``.
+    """(doc_id, text_key, the measures, base_failed, kept, language, perplexity) for every row of ``docs``.
 
     ``kept`` is false for documents that fail the base rules and for those
     outside their language's perplexity band. A null text has no words and
@@ -115,9 +119,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         "text_key",
         *MEASURES,
         "base_failed",
+        (~F.col("base_failed") & F.coalesce(in_band, F.lit(False))).alias("kept"),
         "language",
         F.exp("entropy").alias("perplexity"),
-        (~F.col("base_failed") & F.coalesce(in_band, F.lit(False))).alias("kept"),
     )
 
 

@@ -21,7 +21,9 @@ def ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     ``order`` are ranked in any sequence, so name enough columns.
     """
     keys = [group, *order]
-    laid = rows.where(F.col(group).isNotNull()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Spark reads rows twice to deal them out by range: first for the bounds.
+    rows = stored(rows.sparkSession, rows.where(F.col(group).isNotNull()), "unranked")
+    laid = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Places depend on how Spark cuts the ranges, so they are written down once.
     laid = stored(rows.sparkSession, laid.withColumn("place", F.monotonically_increasing_id()), "ranks")
     task = F.shiftright("place", 33)
