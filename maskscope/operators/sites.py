@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskscope.functions.flags import masked_flag
+from maskscope.operators.components import connected_components
 from maskscope.operators.reports import distinct_site_names
 
 
@@ -71,48 +72,17 @@ def unknown_sites(impressions: DataFrame, clicks: DataFrame, site_lookup: DataFr
 
 
 def publisher_clusters(site_lookup: DataFrame) -> DataFrame:
-    """Connected components of site ids linked by a shared name (trimmed, lower-cased).
-
-    Label propagation over the bipartite id-name graph: each id starts with
-    its own id as label, and every round each name takes the smallest label
-    of its ids and each id the smallest label of its names. Rounds repeat
-    until no label changes (labels only decrease, so this ends after at most
-    the graph's diameter). Each round's labels are checkpointed to the
-    cluster's checkpoint folder, which cuts the lineage and survives the loss
-    of an executor.
-    """
-    from maskscope.sources.session import ensure_checkpoint_dir
+    """Site ids linked by a shared name (trimmed, lower-cased), directly or over other ids, as one cluster.
 
-    spark = site_lookup.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = site_lookup.select("site_id").distinct()
-    edges = (
-        site_lookup.where(F.col("site").isNotNull())
-        .select("site_id", F.lower(F.trim("site")).alias("name_key"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = nodes.select("site_id", F.col("site_id").alias("label")).checkpoint()
-    while True:
-        name_min = edges.join(labels, "site_id").groupBy("name_key").agg(F.min("label").alias("name_label"))
-        via_names = edges.join(name_min, "name_key").groupBy("site_id").agg(F.min("name_label").alias("cand"))
-        updated = (
-            labels.join(via_names, "site_id", "left")
-            .select(
-                "site_id",
-                F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("changed").count()
-        labels = updated.select("site_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "site_id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    Each id of a name is linked to the name's least id, so a common name makes no pairs.
+    """
+    names = site_lookup.where(F.col("site").isNotNull()).select("site_id", F.lower(F.trim("site")).alias("name_key")).distinct()
+    least = names.groupBy("name_key").agg(F.min("site_id").alias("a"), F.max("site_id").alias("last")).where("a <> last")
+    roots = connected_components(names.join(least, "name_key").select("a", F.col("site_id").alias("b")))
+    ids = site_lookup.select("site_id").distinct()
+    labels = ids.join(roots, ids["site_id"] == roots["node"], "left").select("site_id", F.coalesce("root", "site_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("site_id", "cluster_id", "cluster_size")
 
 
 def merge_site_snapshot(store: DataFrame | None, snapshot: DataFrame, snapshot_date) -> DataFrame:
