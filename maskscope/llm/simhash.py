@@ -1,31 +1,36 @@
 """SimHash near-duplicates by multi-index hashing.
 
 Texts whose 64-bit fingerprints differ in few bits are near-duplicates. To find
-them, each fingerprint is cut into segments, and in every segment the small
-Hamming ball around its value is enumerated: each variant, with the other
-segments as they are, addresses a cell of the table. Two fingerprints at most
-two bits apart always share a cell, and a cell can hold no more than the 65
-fingerprints one bit away from its address. Members of a cell are linked to its
-smallest after their complete distance is verified, so links grow with the
-number of fingerprints, never with the square of a group's size.
+them, each fingerprint is filed in two tables, one per 32-bit half. Two that are
+near each other have a half in which they differ even less, so enumerating the
+small Hamming ball around each half and fetching what the tables hold there
+finds every pair; the complete distance then decides.
+
+Large groups of near copies crowd single cells of a table. The fingerprints
+that meet a crowded cell are compared by balls around the complete value
+instead: a ball can't hold more members than it has points, and they are linked
+to its smallest, so links grow with the number of fingerprints, never with the
+square of a group's size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maskscope.llm.components import connected_components
 from maskscope.llm.text import as_bytes, checkpointed, read_table, rows_of, text_key
+from maskscope.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENT_BITS = 16
+FURTHEST = 4  # bits; balls grow too large beyond
+CROWDED = 32  # fingerprints in a cell of a table, beyond which it counts as crowded
 SEED = 42
 BLOCK = 1 << 16  # shingles whose bits are added up at a time
 
@@ -62,24 +67,43 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     )
 
 
+def _ball(value: Column, bits: int, radius: int) -> Column:
+    """Array of all values that differ from ``value`` in at most ``radius`` of its lowest ``bits`` bits, nearest first."""
+    flips = [sum(1 << b for b in chosen) for n in range(radius + 1) for chosen in combinations(range(bits), n)]
+    signed = np.array(flips, np.uint64).view(np.int64).tolist()
+    return F.transform(F.array(*[F.lit(f).cast("long") for f in signed]), lambda flip: value.bitwiseXOR(flip))
+
+
+def _links_in_balls(values: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) that connect near ``fingerprint`` values over the points between them.
+
+    Two values ``max_bits`` apart have a point between them that one reaches
+    within half that distance and the other within the rest. All that reach a
+    point are linked to the smallest of those within half the distance.
+    """
+    points = values.select("fingerprint", F.explode(_ball(F.col("fingerprint"), 64, (max_bits + 1) // 2)).alias("point"))
+    inner = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("point"))) <= max_bits // 2
+    smallest = F.min(F.when(inner, F.col("fingerprint"))).over(Window.partitionBy("point"))
+    return points.select(smallest.alias("a"), F.col("fingerprint").alias("b")).where("a <> b")
+
+
 def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect all distinct ``fingerprint`` values at most ``max_bits`` (0 to 2) apart."""
-    if max_bits not in (0, 1, 2):
-        raise ValueError("fingerprints are linked at 0, 1 or 2 differing bits")
-    if max_bits == 0:
-        return values.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    variants = [
-        f"transform(sequence({low}, {low + SEGMENT_BITS - 1}), bit -> fingerprint ^ shiftleft(1L, bit))"
-        for low in range(0, 64, SEGMENT_BITS)
-    ]
-    table = values.select("fingerprint", F.explode(F.expr(f"concat(array(fingerprint), {', '.join(variants)})")).alias("cell"))
-    if max_bits == 1:  # only cells that are fingerprints themselves
-        pairs = table.where("cell < fingerprint").join(values.select(F.col("fingerprint").alias("cell")), "cell")
-        return pairs.select(F.col("cell").alias("a"), F.col("fingerprint").alias("b"))
-    smallest = F.min("fingerprint").over(Window.partitionBy("cell"))
+    """Links (a, b) that connect all distinct ``fingerprint`` values at most ``max_bits`` (0 to 4) apart."""
+    if not 0 <= max_bits <= FURTHEST:
+        raise ValueError(f"fingerprints are linked at 0 to {FURTHEST} differing bits")
+    halves = [F.col("fingerprint").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fingerprint", 32).bitwiseOR(1 << 32)]
+    # Near values differ in at most half the bits in their lower halves, or in fewer in their upper ones.
+    radii = [max_bits // 2, (max_bits - 1) // 2]
+    searched = [(half, radius) for half, radius in zip(halves, radii) if radius >= 0]
+    table = values.select(F.explode(F.array(*[half for half, _ in searched])).alias("cell"), F.col("fingerprint").alias("a"))
+    search = values.select(
+        F.explode(F.concat(*[_ball(half, 32, radius) for half, radius in searched])).alias("cell"), F.col("fingerprint").alias("b")
+    )
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = table.select(smallest.alias("a"), F.col("fingerprint").alias("b"))
-    return pairs.where(F.col("a") != F.col("b")).where(distance <= max_bits)
+    crowded = checkpointed(table.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("cell"))
+    found = search.join(table.join(crowded, "cell", "left_anti"), "cell").where("a < b").where(distance <= max_bits)
+    crowd = search.join(crowded, "cell", "left_semi").select(F.col("b").alias("fingerprint")).distinct()
+    return found.select("a", "b").unionByName(_links_in_balls(crowd, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
