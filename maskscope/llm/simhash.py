@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from maskscope.llm.text import as_bytes, checkpointed, read_table, rows_of, text_key
 from maskscope.operators.components import connected_components
+from maskscope.sources.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -100,7 +101,9 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         F.explode(F.concat(*[_ball(half, 32, radius) for half, radius in searched])).alias("cell"), F.col("fingerprint").alias("b")
     )
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    crowded = checkpointed(table.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("cell"))
+    sizes = table.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    # As a written table its size is known, so Spark broadcasts it if it is small and shuffles the search only once.
+    crowded = stored(values.sparkSession, sizes.where(F.col("n") > CROWDED).select("cell"), "crowded-cells")
     found = search.join(table.join(crowded, "cell", "left_anti"), "cell").where("a < b").where(distance <= max_bits)
     crowd = search.join(crowded, "cell", "left_semi").select(F.col("b").alias("fingerprint")).distinct()
     return found.select("a", "b").unionByName(_links_in_balls(crowd, max_bits))
