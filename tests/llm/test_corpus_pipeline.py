@@ -24,3 +24,9 @@ def test_clean_documents_are_packed_whole_and_the_rest_goes(spark, tmp_path):
         # Mixing takes a document once or twice, and each copy is packed from its first token to its last.
         copies, rest = divmod(sum(r.length for r in found), found[0].doc_tokens)
         assert copies in (1, 2) and not rest
+
+
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
