@@ -12,7 +12,10 @@ the short strings inside it, so equal strings always meet under one anchor:
 5. Blocks cut the bytes out.
 
 However often a passage is copied, a block sends it once, so neither a shard
-nor a block ever holds all copies.
+nor a block ever holds all copies. A phrase with other words around it each time
+(a byline, a page header) would still bring all its different passages under one
+anchor. The strings of such crowded anchors are filed singly, each under a hash
+of the whole string.
 """
 
 from __future__ import annotations
@@ -35,10 +38,11 @@ ANCHOR = 16  # bytes hashed for an anchor
 BLOCK_BYTES = 4 << 20
 SUFFIX_BYTES = 2 << 20  # of passages sorted at a time, unless one anchor has more; small enough for a CPU cache
 HASHED_BYTES = 1 << 14  # positions hashed at a time, for the same reason
+CROWD = 1 << 13  # an anchor with more different passages is crowded
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LATE = np.iinfo(np.int64).max
 
-_MESSAGE = "block long, shard long, anchors array<int>, passages array<binary>, numbers array<int>, firsts array<long>, lows array<int>, highs array<int>"
+_MESSAGE = "block long, shard long, anchors array<int>, marks array<smallint>, crowded array<int>, passages array<binary>, numbers array<int>, firsts array<long>, lows array<int>, highs array<int>"
 
 
 def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -49,7 +53,8 @@ def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.
 def _message(**columns: pa.Array) -> pa.Table:
     """A table of the blocks' and shards' common message format; columns not given are null."""
     n = len(next(iter(columns.values())))
-    kinds = {name: pa.list_(pa.int32()) for name in ("anchors", "numbers", "lows", "highs")}
+    kinds = {name: pa.list_(pa.int32()) for name in ("anchors", "crowded", "numbers", "lows", "highs")}
+    kinds |= {"marks": pa.list_(pa.int16())}
     kinds |= {"block": pa.int64(), "shard": pa.int64(), "passages": pa.list_(pa.binary()), "firsts": pa.list_(pa.int64())}
     names = [part.split()[0] for part in _MESSAGE.split(", ")]
     return pa.table({name: columns.get(name, pa.nulls(n, kinds[name])) for name in names})
@@ -69,13 +74,13 @@ def _sent(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys // np.uint64(n_shards)).astype(np.uint32).view(np.int32)
 
 
-def _shared_anchors(told: pa.Table, n_shards: int) -> np.ndarray:
-    """The anchors that the shards told a block."""
-    told = told.filter(pa.compute.is_valid(told.column("anchors")))
+def _told_anchors(told: pa.Table, column: str, n_shards: int) -> np.ndarray:
+    """The anchors that the shards told a block in ``column``."""
+    told = told.filter(pa.compute.is_valid(told.column(column)))
     if not told.num_rows:
         return np.zeros(0, np.uint64)
-    shards = np.repeat(told.column("shard").to_numpy(), _sizes(told, "anchors")).astype(np.uint64)
-    return _flat(told, "anchors").view(np.uint32).astype(np.uint64) * np.uint64(n_shards) + shards
+    shards = np.repeat(told.column("shard").to_numpy(), _sizes(told, column)).astype(np.uint64)
+    return _flat(told, column).view(np.uint32).astype(np.uint64) * np.uint64(n_shards) + shards
 
 
 def _smallest_hashes(data: np.ndarray) -> np.ndarray:
@@ -105,6 +110,15 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
+def _mixed(words: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+    """A hash of the eight bytes at each of several places."""
+    out = np.zeros(len(places[0]), np.uint64)
+    for place in places:
+        out = (out ^ words[place]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
 @dataclass
 class Block:
     """The documents of a block in order of id, end to end, and the stretches of strings with one anchor."""
@@ -134,22 +148,44 @@ class Block:
         keys = found[starts][real] % np.uint64(n_shards << 32)
         return cls(table, data, ends, keys, starts[real], stops[real])
 
-    def shared_passages(self, shared: np.ndarray) -> tuple[dict[bytes, int], np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct passages under ``shared`` anchors by number, with their anchors, and each stretch's place and number."""
-        picked = np.flatnonzero(np.isin(self.keys, shared))
+    def marks(self) -> np.ndarray:
+        """16 bits for each stretch that tell its passage from others with the same anchor, by both ends."""
+        return (_mixed(words_at(self.data), [self.starts, self.stops + LENGTH - 9]) >> np.uint64(48)).astype(np.int64)
+
+    def shared_passages(self, told: pa.Table, n_shards: int) -> Passages:
+        """The passages under anchors that the shards told the block to be shared."""
+        picked = np.flatnonzero(np.isin(self.keys, _told_anchors(told, "anchors", n_shards)))
+        keys, starts, stops = self.keys[picked], self.starts[picked], self.stops[picked]
+        single = np.isin(keys, _told_anchors(told, "crowded", n_shards))
+        if single.any():
+            n = np.where(single, stops - starts, 1)
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            keys, starts, stops, single = (np.repeat(column, n) for column in (keys, starts, stops, single))
+            starts += nth
+            stops[single] = starts[single] + 1
+            string = [starts[single] + place for place in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
+            keys[single] = _mixed(words_at(self.data), string) % np.uint64(n_shards << 32)
         numbers: dict[bytes, int] = {}
         text = self.data.tobytes()
-        found = [
-            numbers.setdefault(text[a : b + LENGTH - 1], len(numbers))
-            for a, b in zip(self.starts[picked].tolist(), self.stops[picked].tolist())
-        ]
-        return numbers, self.keys[picked], picked, np.array(found, np.int64)
+        found = [numbers.setdefault(text[a : b + LENGTH - 1], len(numbers)) for a, b in zip(starts.tolist(), stops.tolist())]
+        ids = self.table.column("doc_id").to_numpy()[np.searchsorted(self.ends, starts, side="right")]
+        return Passages(list(numbers), keys, starts, stops, ids, np.array(found, np.int64))
+
+
+@dataclass
+class Passages:
+    """A block's distinct passages, and for each stretch its anchor, place, document and the number of its passage."""
 
-    def first_ids(self, picked: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Document id of each picked stretch, and the smallest id that has each passage."""
-        ids = self.table.column("doc_id").to_numpy()[np.searchsorted(self.ends, self.starts[picked], side="right")]
-        # Documents are in order of id, so a passage's first stretch has its smallest.
-        return ids, ids[np.unique(numbers, return_index=True)[1]] if len(numbers) else ids
+    texts: list[bytes]
+    keys: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    ids: np.ndarray
+    numbers: np.ndarray
+
+    def first(self) -> np.ndarray:
+        """Each passage's first stretch; as documents are in order of id, it has the smallest."""
+        return np.unique(self.numbers, return_index=True)[1]
 
 
 def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,35 +195,42 @@ def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def list_anchors(table: pa.Table, n_shards: int) -> pa.Table:
-    """A block's anchors for each shard; those in several of its documents come twice."""
+    """A block's anchors for each shard: once, and again for each different passage in the block's other documents."""
     block = Block.of(table, n_shards)
-    docs = np.searchsorted(block.ends, block.starts, side="right")
-    ids = block.table.column("doc_id").to_numpy()[docs]
+    ids = block.table.column("doc_id").to_numpy()[np.searchsorted(block.ends, block.starts, side="right")]
     order = np.lexsort((ids, block.keys))
-    keys, ids = block.keys[order], ids[order]
-    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]) if len(keys) else np.zeros(0, bool)
-    keys = keys[new]
-    third = np.concatenate([[False, False], (keys[2:] == keys[:-2])]) if len(keys) > 2 else np.zeros(len(keys), bool)
-    keys = keys[~third]
+    keys, ids, marks = block.keys[order], ids[order], block.marks()[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    anchor = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(keys))))
+    other = ids != ids[begins][anchor]
+    again = np.unique(anchor[other] << 16 | marks[other])
+    keys = keys[begins][np.concatenate([np.arange(len(begins)), again >> 16])]
+    marks = np.concatenate([marks[begins], again & 0xFFFF])
     order, present, sizes = _by_shard((keys % np.uint64(n_shards)).astype(np.int64))
     return _message(
         block=pa.array(np.full(len(present), table.column("block")[0].as_py()), pa.int64()),
         shard=pa.array(present, pa.int64()),
         anchors=_lists(_sent(keys[order], n_shards), sizes, pa.int32()),
+        marks=_lists(marks[order].astype(np.uint16).view(np.int16), sizes, pa.int16()),
     )
 
 
-def find_shared(table: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors other documents have too."""
-    keys = _flat(table, "anchors")
-    sizes = _sizes(table, "anchors")
+def find_shared(table: pa.Table, crowd: int) -> pa.Table:
+    """Tell each block which of its anchors other documents have too, and which of these are crowded."""
+    keys, marks = _flat(table, "anchors"), _flat(table, "marks").astype(np.int64) & 0xFFFF
+    rows = np.repeat(np.arange(table.num_rows), _sizes(table, "anchors"))
     found, where, n = np.unique(keys, return_inverse=True, return_counts=True)
-    several = n[where] > 1
-    kept = np.add.reduceat(several.astype(np.int64), np.cumsum(sizes) - sizes)
+    often = n[where] > crowd
+    different = np.unique(where[often] << 16 | marks[often]) >> 16
+    crowded = np.bincount(different, minlength=len(found)) > crowd
+    once = np.unique(rows * len(found) + where, return_index=True)[1]
+    shared = once[n[where[once]] > 1]
+    single = shared[crowded[where[shared]]]
     return _message(
         block=table.column("block").combine_chunks(),
         shard=table.column("shard").combine_chunks(),
-        anchors=_lists(keys[several], kept, pa.int32()),
+        anchors=_lists(keys[shared], np.bincount(rows[shared], minlength=table.num_rows), pa.int32()),
+        crowded=_lists(keys[single], np.bincount(rows[single], minlength=table.num_rows), pa.int32()),
     )
 
 
@@ -196,16 +239,14 @@ def send_passages(table: pa.Table, told: pa.Table, n_shards: int) -> pa.Table:
     if not table.num_rows or not told.num_rows:
         return _message(block=pa.array([], pa.int64()))
     block = Block.of(table, n_shards)
-    passages, keys, picked, numbers = block.shared_passages(_shared_anchors(told, n_shards))
-    _, firsts = block.first_ids(picked, numbers)
-    at = np.unique(numbers, return_index=True)[1] if len(numbers) else numbers
-    order, present, sizes = _by_shard((keys[at] % np.uint64(n_shards)).astype(np.int64))
-    texts = list(passages)
+    found = block.shared_passages(told, n_shards)
+    keys, firsts = found.keys[found.first()], found.ids[found.first()]
+    order, present, sizes = _by_shard((keys % np.uint64(n_shards)).astype(np.int64))
     return _message(
         block=pa.array(np.full(len(present), table.column("block")[0].as_py()), pa.int64()),
         shard=pa.array(present, pa.int64()),
-        anchors=_lists(_sent(keys[at][order], n_shards), sizes, pa.int32()),
-        passages=_lists([texts[i] for i in order.tolist()], sizes, pa.binary()),
+        anchors=_lists(_sent(keys[order], n_shards), sizes, pa.int32()),
+        passages=_lists([found.texts[i] for i in order.tolist()], sizes, pa.binary()),
         numbers=_lists(order, sizes, pa.int32()),
         firsts=_lists(firsts[order], sizes, pa.int64()),
     )
@@ -297,11 +338,10 @@ def cut_block(table: pa.Table, told: pa.Table, n_shards: int) -> pa.Table:
     block = Block.of(table, n_shards)
     removed = np.zeros(len(block.data) + 1, np.int64)
     if told.num_rows:
-        _, _, picked, numbers = block.shared_passages(_shared_anchors(told, n_shards))
-        ids, firsts = block.first_ids(picked, numbers)
-        starts, stops = block.starts[picked], block.stops[picked]
+        found = block.shared_passages(told, n_shards)
+        starts, stops, numbers = found.starts, found.stops, found.numbers
         # A document that isn't the block's first with this passage loses all of it.
-        later = ids > firsts[numbers] if len(numbers) else np.zeros(0, bool)
+        later = found.ids > found.ids[found.first()][numbers]
         number, low, high = (_flat(told, c).astype(np.int64) for c in ("numbers", "lows", "highs"))
         order = np.argsort(number, kind="stable")
         number, low, high = number[order], low[order], high[order]
@@ -329,19 +369,21 @@ def _untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _described(batch.column(0), texts, [np.zeros((0, 2), np.int64)] * len(texts)).to_batches()
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, spans, kept_sha256) for every row of ``docs``.
 
     ``spans`` are the maximal byte ranges removed. A null text is empty. Rows
     with equal ids remove nothing from each other; a row without an id removes
-    nothing and loses nothing; other columns are ignored.
+    nothing and loses nothing; other columns are ignored. An anchor with more
+    than ``crowd`` different passages has its strings dealt out singly, which
+    changes only where they are compared.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // BLOCK_BYTES + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes().alias("text"))
     blocks = texts.where("doc_id IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n)))
     listed = blocks.groupBy("block").applyInArrow(lambda t: list_anchors(t, n), _MESSAGE)
-    shared = listed.groupBy("shard").applyInArrow(find_shared, _MESSAGE).where(F.size("anchors") > 0)
+    shared = listed.groupBy("shard").applyInArrow(lambda t: find_shared(t, crowd), _MESSAGE).where(F.size("anchors") > 0)
     sent = (
         blocks.groupBy("block")
         .cogroup(shared.groupBy("block"))

@@ -8,8 +8,11 @@ import os
 import random
 import textwrap
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -64,7 +67,9 @@ def test_suffix_order_matches_sorting():
             assert same[order[i]] == (len(starts[i]) == depth and starts[i] == starts[i - 1])
 
 
-def test_exact_deduplication_matches_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1, 0])
+def test_exact_deduplication_matches_brute_force(docs, rows, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 1 << 14)  # several blocks and shards
     first: dict[bytes, int] = {}
     for doc_id, text, *_ in rows:
         data = (text or "").encode()
@@ -80,11 +85,32 @@ def test_exact_deduplication_matches_brute_force(docs, rows):
                 gone[i : i + 50] = [True] * 50
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected.append((-1 if doc_id is None else doc_id, len(data), sum(gone), hashlib.sha256(kept).hexdigest()))
-    found = repeats.remove_repeated_strings(docs).collect()
+    found = repeats.remove_repeated_strings(docs, crowd).collect()
     assert sorted((-1 if r[0] is None else r[0], r[1], r[2], r[4]) for r in found) == sorted(expected)
     assert sum(e[2] for e in expected) > 500
 
 
+def test_a_common_phrase_is_spread_over_the_shards():
+    rng = random.Random(8)
+    byline = " Reported by our own correspondents abroad "  # shorter than a repeated string
+    texts = [(prose(rng, 12) + byline + prose(rng, 12)).encode() for _ in range(400)]
+    parts = [(b, range(b, len(texts), 4)) for b in range(4)]
+    blocks = [pa.table({"block": [b] * len(ids), "doc_id": list(ids), "text": [texts[i] for i in ids]}) for b, ids in parts]
+    listed = pa.concat_tables([repeats.list_anchors(block, 8) for block in blocks])
+
+    def largest_share(crowd: int) -> float:
+        by_shard = [listed.filter(pc.equal(listed["shard"], shard)) for shard in range(8)]
+        told = pa.concat_tables([repeats.find_shared(part, crowd) for part in by_shard if part.num_rows])
+        sent = [repeats.send_passages(block, told.filter(pc.equal(told["block"], b)), 8) for b, block in enumerate(blocks)]
+        n_bytes = Counter()
+        for row in pa.concat_tables(sent).to_pylist():
+            n_bytes[row["shard"]] += sum(map(len, row["passages"]))
+        return max(n_bytes.values()) / n_bytes.total()
+
+    assert largest_share(repeats.CROWD) > 0.4
+    assert largest_share(100) < 0.2
+
+
 def test_fingerprints_and_components_match_brute_force(docs, rows):
     def plain(text: str | None) -> int:
         words = (text or "").encode().lower().split()
