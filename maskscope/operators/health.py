@@ -1,10 +1,10 @@
-"""One health scorecard per client, from a single pass over each event table.
+"""One health scorecard per client, from two passes over each event table.
 
 Every per-row signal (masked, late, not covered by a rule) is a boolean column
 of the same projection, so each event table is scanned once for all of them and
-reduced per client (and site, where sites are checked) before any shuffle. Only duplicates and
-traffic gaps need a second grouping, on (client, event id) and (client, day),
-both of which are pre-aggregated before their shuffle.
+reduced per client and day (and site, where sites are checked) before any
+shuffle. The days also give the traffic gaps. Only duplicates need a second
+grouping, on (client, event id), pre-aggregated before its shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from maskscope.functions.flags import MICROS_PER_DAY, masked_flag, utc_date
 from maskscope.functions.ratios import ratio
 from maskscope.operators.coverage import usable_rules
-from maskscope.operators.quality import traffic_gaps
 from maskscope.operators.rules import Rule
 
 # Tables whose site ids name publishers (display traffic).
@@ -61,11 +60,12 @@ def client_scorecard(
                 "client_id",
                 *(["site_id"] if display else []),
                 masked_flag().alias("m"),
+                utc_date("time").alias("day"),
                 F.coalesce(late, F.lit(False)).alias("late"),
                 F.col("time").isNull().alias("no_time"),
                 (~_covered(usable, name)).alias("uncovered"),
             )
-            .groupBy("client_id", *(["site_id"] if display else []))
+            .groupBy("client_id", "day", *(["site_id"] if display else []))
             .agg(
                 F.count(F.lit(1)).alias("events"),
                 F.count_if("m").alias("masked"),
@@ -83,6 +83,8 @@ def client_scorecard(
         parts.append(
             counted.select(
                 "client_id",
+                F.lit(name).alias("source_table"),
+                "day",
                 "events",
                 "masked",
                 "late_rows",
@@ -100,13 +102,18 @@ def client_scorecard(
             .agg(F.sum(F.col("n") - 1).cast("bigint").alias("duplicate_rows"))
         )
     counters = ["events", "masked", "late_rows", "null_time_rows", "display_events", "unknown_site_events", "uncovered_events"]
-    per_client = reduce(DataFrame.unionByName, parts).groupBy("client_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in counters]
+    # Days between a table's first and last day of a client's traffic, less those with traffic.
+    span = F.date_diff(F.max("day"), F.min("day")) + 1
+    per_client = (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("client_id", "source_table")
+        .agg(*[F.sum(c).alias(c) for c in counters], (span - F.count_distinct("day")).alias("gap_days"))
+        .groupBy("client_id")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in [*counters, "gap_days"]])
     )
     dups = reduce(DataFrame.unionByName, dup_parts).groupBy("client_id").agg(
         F.sum("duplicate_rows").cast("bigint").alias("duplicate_rows")
     )
-    gaps = traffic_gaps(dict(events)).groupBy("client_id").agg(F.count(F.lit(1)).alias("gap_days"))
     rule_stats = _rule_stats(rules, usable, advertiser)
 
     # Every registered client and every client with events; the per-client
@@ -115,7 +122,6 @@ def client_scorecard(
         advertiser.select("client_id", "client_code", "client_name")
         .join(per_client, "client_id", "full")
         .join(dups, "client_id", "left")
-        .join(gaps, "client_id", "left")
         .join(rule_stats, "client_id", "left")
     )
     filled = out.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from compare import duck_connection
@@ -185,7 +185,9 @@ def test_health_summary_volumes(spark, scale):
             f"SELECT client_id, count(*), count(*) FILTER (WHERE user_id LIKE '0-%') FROM ({ALL_EVENTS}) GROUP BY 1"
         ).fetchall()
     }
+    gaps = Counter(r["client_id"] for r in quality.traffic_gaps(spark, root).collect())
     got = {r["client_id"]: r.asDict() for r in health.pixel_health_summary(spark, root).collect()}
+    assert {cid: r["gap_days"] for cid, r in got.items()} == {cid: gaps[cid] for cid in got}
     for cid, (events, masked) in exact.items():
         if cid in got:
             assert (got[cid]["events"], got[cid]["masked"]) == (events, masked)
