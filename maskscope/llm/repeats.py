@@ -39,10 +39,11 @@ BLOCK_BYTES = 4 << 20
 SUFFIX_BYTES = 2 << 20  # of passages sorted at a time, unless one anchor has more; small enough for a CPU cache
 HASHED_BYTES = 1 << 14  # positions hashed at a time, for the same reason
 CROWD = 1 << 13  # an anchor with more different passages is crowded
+SAMPLED = 16  # one passage in so many, chosen by its bytes, counts for that
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LATE = np.iinfo(np.int64).max
 
-_MESSAGE = "block long, shard long, anchors array<int>, marks array<smallint>, crowded array<int>, passages array<binary>, numbers array<int>, firsts array<long>, lows array<int>, highs array<int>"
+_MESSAGE = "block long, shard long, anchors array<int>, sampled array<int>, marks array<smallint>, crowded array<int>, passages array<binary>, numbers array<int>, firsts array<long>, lows array<int>, highs array<int>"
 
 
 def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -53,7 +54,7 @@ def _lists(flat: np.ndarray | list, sizes: np.ndarray, kind: pa.DataType) -> pa.
 def _message(**columns: pa.Array) -> pa.Table:
     """A table of the blocks' and shards' common message format; columns not given are null."""
     n = len(next(iter(columns.values())))
-    kinds = {name: pa.list_(pa.int32()) for name in ("anchors", "crowded", "numbers", "lows", "highs")}
+    kinds = {name: pa.list_(pa.int32()) for name in ("anchors", "sampled", "crowded", "numbers", "lows", "highs")}
     kinds |= {"marks": pa.list_(pa.int16())}
     kinds |= {"block": pa.int64(), "shard": pa.int64(), "passages": pa.list_(pa.binary()), "firsts": pa.list_(pa.int64())}
     names = [part.split()[0] for part in _MESSAGE.split(", ")]
@@ -148,9 +149,12 @@ class Block:
         keys = found[starts][real] % np.uint64(n_shards << 32)
         return cls(table, data, ends, keys, starts[real], stops[real])
 
-    def marks(self) -> np.ndarray:
-        """16 bits for each stretch that tell its passage from others with the same anchor, by both ends."""
-        return (_mixed(words_at(self.data), [self.starts, self.stops + LENGTH - 9]) >> np.uint64(48)).astype(np.int64)
+    def sampled_passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Anchors of a sample of the passages, with 16 bits from both ends of each that tell different ones apart."""
+        mixed = _mixed(words_at(self.data), [self.starts, self.stops + LENGTH - 9])
+        picked = mixed % np.uint64(SAMPLED) == 0
+        pairs = np.unique(np.stack([self.keys[picked], mixed[picked] >> np.uint64(48)]), axis=1)
+        return pairs[0], pairs[1].astype(np.uint16).view(np.int16)
 
     def shared_passages(self, told: pa.Table, n_shards: int) -> Passages:
         """The passages under anchors that the shards told the block to be shared."""
@@ -195,34 +199,39 @@ def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def list_anchors(table: pa.Table, n_shards: int) -> pa.Table:
-    """A block's anchors for each shard: once, and again for each different passage in the block's other documents."""
+    """A block's anchors for each shard; those in several of its documents come twice. A sample of passages is listed too."""
     block = Block.of(table, n_shards)
-    ids = block.table.column("doc_id").to_numpy()[np.searchsorted(block.ends, block.starts, side="right")]
+    docs = np.searchsorted(block.ends, block.starts, side="right")
+    ids = block.table.column("doc_id").to_numpy()[docs]
     order = np.lexsort((ids, block.keys))
-    keys, ids, marks = block.keys[order], ids[order], block.marks()[order]
-    begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    anchor = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(keys))))
-    other = ids != ids[begins][anchor]
-    again = np.unique(anchor[other] << 16 | marks[other])
-    keys = keys[begins][np.concatenate([np.arange(len(begins)), again >> 16])]
-    marks = np.concatenate([marks[begins], again & 0xFFFF])
+    keys, ids = block.keys[order], ids[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])]) if len(keys) else np.zeros(0, bool)
+    keys = keys[new]
+    third = np.concatenate([[False, False], (keys[2:] == keys[:-2])]) if len(keys) > 2 else np.zeros(len(keys), bool)
+    keys = keys[~third]
     order, present, sizes = _by_shard((keys % np.uint64(n_shards)).astype(np.int64))
+    sampled, marks = block.sampled_passages()
+    # Every sampled anchor is listed as well, so its shard is among those present.
+    by_shard, shards, n = _by_shard((sampled % np.uint64(n_shards)).astype(np.int64))
+    n_sampled = np.zeros(len(present), np.int64)
+    n_sampled[np.searchsorted(present, shards)] = n
     return _message(
         block=pa.array(np.full(len(present), table.column("block")[0].as_py()), pa.int64()),
         shard=pa.array(present, pa.int64()),
         anchors=_lists(_sent(keys[order], n_shards), sizes, pa.int32()),
-        marks=_lists(marks[order].astype(np.uint16).view(np.int16), sizes, pa.int16()),
+        sampled=_lists(_sent(sampled[by_shard], n_shards), n_sampled, pa.int32()),
+        marks=_lists(marks[by_shard], n_sampled, pa.int16()),
     )
 
 
 def find_shared(table: pa.Table, crowd: int) -> pa.Table:
     """Tell each block which of its anchors other documents have too, and which of these are crowded."""
-    keys, marks = _flat(table, "anchors"), _flat(table, "marks").astype(np.int64) & 0xFFFF
+    keys = _flat(table, "anchors")
     rows = np.repeat(np.arange(table.num_rows), _sizes(table, "anchors"))
     found, where, n = np.unique(keys, return_inverse=True, return_counts=True)
-    often = n[where] > crowd
-    different = np.unique(where[often] << 16 | marks[often]) >> 16
-    crowded = np.bincount(different, minlength=len(found)) > crowd
+    passages = np.unique(np.stack([_flat(table, "sampled"), _flat(table, "marks")]), axis=1)
+    sampled, different = np.unique(passages[0], return_counts=True)
+    crowded = np.isin(found, sampled[different * SAMPLED > crowd])
     once = np.unique(rows * len(found) + where, return_index=True)[1]
     shared = once[n[where[once]] > 1]
     single = shared[crowded[where[shared]]]
