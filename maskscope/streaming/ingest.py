@@ -20,7 +20,7 @@ from maskscope.functions.flags import utc_date
 from maskscope.streaming.sources import event_stream, run_to_end
 
 
-def land_stream(spark: SparkSession, folder: str, table: str, landing_root: str, files_per_trigger: int = 1) -> str:
+def land_stream(spark: SparkSession, folder: str, table: str, landing_root: str, files_per_trigger: int | None = None) -> str:
     """Append the files present in ``folder`` to the landing copy of ``table``; returns its path."""
     root = landing_root.rstrip("/")
     path = f"{root}/tables/{table}"

@@ -10,23 +10,26 @@ from maskscope.plans.stores import check_schema
 from maskscope.sources.tables import EVENT_SCHEMAS
 
 
-def event_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read one event table's files as a stream, oldest file first.
+def event_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read one event table's files as a stream; all files on hand make one micro-batch.
+
+    A delivery written by several tasks has several files whose arrivals
+    overlap, so only whole deliveries follow each other in ``ingest_time``
+    order. ``files_per_trigger`` cuts the files on hand into smaller batches,
+    oldest first; jobs that depend on arrival order need files in that order then.
 
     The files on hand are checked against the declared schema before the
     stream starts; the stream itself is read with the declared schema, so a
     file with other column types fails the query instead of being misread.
     """
     check_schema(spark.read.parquet(folder), table)
-    return (
-        spark.readStream.schema(EVENT_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(EVENT_SCHEMAS[table]).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
-def event_streams(spark: SparkSession, folders: Mapping[str, str], files_per_trigger: int = 1) -> dict[str, DataFrame]:
+def event_streams(spark: SparkSession, folders: Mapping[str, str], files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     return {t: event_stream(spark, f, t, files_per_trigger) for t, f in folders.items()}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -143,3 +144,21 @@ def test_flag_late_matches_brute_force_in_one_batch(spark, allowance_hours):
     late_pairs = {(r["event_id"], r["ingest_time"].replace(tzinfo=None)) for r in flagged.where("is_late").collect()}
     late, _ = brute_force_lateness(rows)
     assert late_pairs == {(r["event_id"], ts(r["ingest_time"]).replace(tzinfo=None)) for r in late}
+
+
+def test_overlapping_files_of_one_delivery_keep_arrival_order(spark, tmp_path):
+    """Two tasks wrote one delivery: their files interleave in arrival time."""
+    # Made-up arrivals, one a minute, each fourth one 24 hours and a bit behind the newest time.
+    start = ts("2024-03-08 00:00")
+    rows = []
+    for i in range(40):
+        arrived = start + dt.timedelta(minutes=i, seconds=i % 3)
+        behind = dt.timedelta(hours=24, seconds=30 * (i % 5) - 60) if i % 4 == 3 else dt.timedelta()
+        rows.append(dict(event_id=i, time=str(arrived - behind)[:19], ingest_time=str(arrived)[:19], user_id="u", site_id=1))
+    folder = tmp_path / "in" / "impression_log"
+    for part in (1, 0):
+        events_frame(spark, "impression_log", rows[part::2]).coalesce(1).write.parquet(f"{folder}/chunk=0/part={part}")
+    job = lateness.run_hourly(spark, {"impression_log": str(folder)}, str(tmp_path / "hourly"))
+    late, _ = brute_force_lateness(rows)
+    assert late
+    assert {r["event_id"] for r in job.quarantine("impression_log").collect()} == {r["event_id"] for r in late}
