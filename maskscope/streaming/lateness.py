@@ -10,11 +10,10 @@ with alerts for unusually masked ones; open hours stay in state.
 
 Lateness is exact per row, not per micro-batch. Files arrive in
 ``ingest_time`` order, so everything in earlier batches arrived earlier and
-is summarised by one carried maximum per table. Inside a batch the maximum
-over earlier arrivals is a running maximum over ``ingest_time``, computed in
-two levels so no task holds more than one second of arrivals: per-second
-maxima are scanned in order (a few thousand rows per table and day), and
-rows within a second by a range window keyed by (table, second).
+is summarised by one carried maximum per table. Inside a batch, the maxima of
+the minutes of arrival, scanned in order, decide almost every row where it
+lies. Only minutes with a row that the minute's own arrivals could make late
+are ordered row by row.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from maskscope.streaming.sources import event_streams, for_each_batch, run_to_en
 from maskscope.streaming.state import BatchState, read_batch_outputs, write_batch_output
 
 ALLOWANCE_MICROS = 24 * MICROS_PER_HOUR
-MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 # Alert thresholds: hours with at least this many events and a masked rate above the limit.
 ALERT_MIN_EVENTS = 200
@@ -49,32 +48,50 @@ def stacked_streams(streams: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def flag_late(batch: DataFrame, maxima: DataFrame, allowance_us: int = ALLOWANCE_MICROS) -> DataFrame:
-    """Add ``is_late`` to the rows of a micro-batch, given each table's maximum time before it."""
-    rows = batch.withColumn("_t", F.unix_micros("time")).withColumn("_i", F.unix_micros("ingest_time")).withColumn(
-        "_sec", F.floor(F.col("_i") / F.lit(MICROS_PER_SECOND))
-    )
-    per_second = rows.groupBy("source_table", "_sec").agg(F.max("_t").alias("_sec_max"))
-    earlier_seconds = per_second.select(
-        "source_table",
-        "_sec",
-        F.max("_sec_max")
-        .over(Window.partitionBy("source_table").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_sec"),
+def minute_bounds(rows: DataFrame, maxima: DataFrame, allowance_us: int) -> DataFrame:
+    """Per table and minute of arrival: the greatest time before it and up to its end, and whether that leaves rows in doubt."""
+    minute = ["source_table", "_minute"]
+    so_far = Window.partitionBy("source_table").orderBy("_minute")
+    bounds = (
+        rows.groupBy(*minute)
+        .agg(F.max("_t").alias("_newest"))
+        .join(maxima, "source_table", "left")
+        .select(
+            *minute,
+            F.greatest("max_time_us", F.max("_newest").over(so_far.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+            F.greatest("max_time_us", F.max("_newest").over(so_far.rowsBetween(Window.unboundedPreceding, 0))).alias("_through"),
+        )
     )
-    within = F.max("_t").over(
-        Window.partitionBy("source_table", "_sec").orderBy("_i").rangeBetween(Window.unboundedPreceding, -1)
+    late_at_most = F.col("_t") < F.col("_through") - F.lit(allowance_us)
+    late_at_least = F.coalesce(F.col("_t") < F.col("_before") - F.lit(allowance_us), F.lit(False))
+    in_doubt = rows.select(*minute, "_t").join(bounds, minute).where(late_at_most & ~late_at_least).select(*minute).distinct()
+    return bounds.join(in_doubt.withColumn("_in_doubt", F.lit(True)), minute, "left").withColumn(
+        "_in_doubt", F.coalesce("_in_doubt", F.lit(False))
     )
-    bound = F.greatest(F.col("max_time_us"), F.col("_before_sec"), F.col("_within"))
+
+
+def flag_late(
+    batch: DataFrame, maxima: DataFrame, allowance_us: int = ALLOWANCE_MICROS, held: list[DataFrame] | None = None
+) -> DataFrame:
+    """Add ``is_late`` to the rows of a micro-batch, given each table's maximum time before it.
+
+    With ``held``, the bounds per minute are persisted and appended to it; the
+    caller releases them once the result has been used.
+    """
+    arrival = F.unix_micros("ingest_time")
+    rows = batch.withColumn("_t", F.unix_micros("time")).withColumn("_minute", F.floor(arrival / F.lit(MICROS_PER_MINUTE)))
+    bounds = minute_bounds(rows, maxima, allowance_us)
+    if held is not None:
+        held.append(bounds.persist())
+    placed = rows.join(bounds, ["source_table", "_minute"])
+    earlier = Window.partitionBy("source_table", "_minute").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
+    ordered = placed.where("_in_doubt").withColumn("_before", F.greatest("_before", F.max("_t").over(earlier)))
+    late = F.col("_t").isNull() | F.coalesce(F.col("_t") < F.col("_before") - F.lit(allowance_us), F.lit(False))
     return (
-        rows.withColumn("_within", within)
-        .join(earlier_seconds, ["source_table", "_sec"])
-        .join(maxima, "source_table", "left")
-        .withColumn(
-            "is_late",
-            F.col("_t").isNull() | F.coalesce(F.col("_t") < bound - F.lit(allowance_us), F.lit(False)),
-        )
-        .drop("_within", "_before_sec", "_sec", "_i", "max_time_us")
+        placed.where(~F.col("_in_doubt"))
+        .unionByName(ordered)
+        .withColumn("is_late", late)
+        .drop("_minute", "_before", "_through", "_in_doubt")
     )
 
 
@@ -90,8 +107,10 @@ class HourlyMaskedRate:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         maxima = self.maxima.before(batch_id)
-        flagged = flag_late(batch, maxima, self.allowance_us).persist()
+        rows = batch.persist()
+        held = [rows]
         try:
+            flagged = flag_late(rows, maxima, self.allowance_us, held)
             late = flagged.where("is_late").drop("is_late", "_t")
             write_batch_output(late, f"{self.folder}/quarantine", batch_id, ("source_table",))
 
@@ -106,7 +125,7 @@ class HourlyMaskedRate:
                 .agg(F.sum("events").cast("bigint").alias("events"), F.sum("masked").cast("bigint").alias("masked"))
             )
             new_max = (
-                maxima.unionByName(flagged.groupBy("source_table").agg(F.max("_t").alias("max_time_us")))
+                maxima.unionByName(held[-1].select("source_table", F.col("_through").alias("max_time_us")))
                 .groupBy("source_table")
                 .agg(F.max("max_time_us").alias("max_time_us"))
             )
@@ -123,7 +142,8 @@ class HourlyMaskedRate:
             self.maxima.commit(batch_id, new_max)
             judged.unpersist()
         finally:
-            flagged.unpersist()
+            for df in held:
+                df.unpersist()
 
     def run(self, streams: Mapping[str, DataFrame]) -> None:
         """Process every file present now; a later call resumes from the checkpoint."""
