@@ -17,27 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskscope.functions.flags import utc_date
-from maskscope.streaming.sources import event_stream, run_to_end
+from maskscope.streaming.sources import event_stream, run_all_to_end
 
 
-def land_stream(spark: SparkSession, folder: str, table: str, landing_root: str, files_per_trigger: int | None = None) -> str:
-    """Append the files present in ``folder`` to the landing copy of ``table``; returns its path."""
+def land_streams(
+    spark: SparkSession, folders: Mapping[str, str], landing_root: str, files_per_trigger: int | None = None
+) -> dict[str, str]:
+    """Append the files present in each table's folder to its landing copy, all tables at once; returns the copies' paths."""
     root = landing_root.rstrip("/")
-    path = f"{root}/tables/{table}"
-    writer = (
-        event_stream(spark, folder, table, files_per_trigger)
+    paths = {table: f"{root}/tables/{table}" for table in folders}
+    writers = {
+        f"ingest_{table}": event_stream(spark, folder, table, files_per_trigger)
         .withColumn("event_date", utc_date("time"))
         .writeStream.format("parquet")
         .partitionBy("event_date")
-        .option("path", path)
+        .option("path", paths[table])
         .option("checkpointLocation", f"{root}/checkpoints/{table}")
-    )
-    run_to_end(writer, f"ingest_{table}")
-    return path
-
-
-def land_streams(spark: SparkSession, folders: Mapping[str, str], landing_root: str) -> dict[str, str]:
-    return {t: land_stream(spark, f, t, landing_root) for t, f in folders.items()}
+        for table, folder in folders.items()
+    }
+    run_all_to_end(writers)
+    return paths
 
 
 def landed_rows(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

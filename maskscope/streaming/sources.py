@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from maskscope.plans.stores import check_schema
 from maskscope.sources.tables import EVENT_SCHEMAS
@@ -35,12 +36,18 @@ def event_streams(spark: SparkSession, folders: Mapping[str, str], files_per_tri
 
 def run_to_end(writer, query_name: str | None = None) -> None:
     """Run a stream writer over every file present now, then stop (``availableNow``)."""
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    run_all_to_end({query_name: writer})
+
+
+def run_all_to_end(writers: Mapping[str | None, DataStreamWriter]) -> None:
+    """Run stream writers by query name side by side, each over every file present now."""
+    queries = [
+        (writer.queryName(name) if name else writer).trigger(availableNow=True).start() for name, writer in writers.items()
+    ]
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
 def for_each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
