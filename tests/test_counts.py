@@ -10,6 +10,9 @@ from helpers import events_frame, rule, ts
 
 from maskscope.functions.flags import BUCKETS
 from maskscope.functions.ratios import COUNTER_COLUMNS
+from pyspark.sql import functions as F
+
+from maskscope.operators import counts
 from maskscope.operators.counts import DateWindow, count_by_rules
 
 AGENT = "Mozilla/5.0 (Linux; Android 14) Chrome/120 Mobile Safari/537"
@@ -177,3 +180,11 @@ def test_no_rules_gives_an_empty_typed_table(tables):
 def test_window_rejects_reversed_dates():
     with pytest.raises(ValueError):
         DateWindow.of("2024-03-09", "2024-03-08")
+
+
+def test_an_event_gets_slots_for_its_own_clients_filters_only(spark):
+    filters = [counts._Filter(n, "site_id = 1", "site_id", clients) for n, clients in enumerate([(1,), (2,), (1, 2), (2,)])]
+    rows = spark.createDataFrame([(1, 1), (2, 1)], "client_id long, site_id long")
+    sizes = rows.select("client_id", F.size(counts._slots(filters, [1, 2], True)).alias("n")).collect()
+    assert {r["client_id"]: r["n"] for r in sizes} == {1: 2, 2: 3}
+
