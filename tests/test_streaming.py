@@ -11,8 +11,9 @@ from helpers import events_frame, rule, ts
 from maskscope.operators.counts import DateWindow, count_by_rules
 from pyspark.sql import functions as F
 
-from maskscope.streaming import aggregates, dedup, lateness
+from maskscope.streaming import aggregates, dedup, ingest, lateness
 from maskscope.streaming.sources import event_streams
+from maskscope.streaming.state import BatchState
 
 # Made-up impressions in arrival order, split into three delivered chunks.
 CHUNKS = [
@@ -162,3 +163,23 @@ def test_overlapping_files_of_one_delivery_keep_arrival_order(spark, tmp_path):
     late, _ = brute_force_lateness(rows)
     assert late
     assert {r["event_id"] for r in job.quarantine("impression_log").collect()} == {r["event_id"] for r in late}
+
+
+def test_daily_overview_is_published_once_per_delivery(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "in")
+    feed.deliver(3)
+    state = str(tmp_path / "daily")
+    got = aggregates.stream_daily_overview(spark, feed.folders, state)
+    want = Counter(r["time"][:10] for r in all_rows() if r["time"])
+    assert {str(r["event_date"]): r["events"] for r in got.collect()} == want
+    assert BatchState(spark, f"{state}/table", aggregates.DAILY_SCHEMA)._commits() == [0]
+
+
+def test_landing_takes_each_row_once_and_a_delivery_at_a_time(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "in")
+    for delivered in (2, 3, 3):
+        feed.deliver(delivered)
+        paths = ingest.land_streams(spark, feed.folders, str(tmp_path / "landed"))
+    assert sum(r["rows"] for r in ingest.landed_rows(spark, paths).collect()) == len(all_rows())
+    batches = [p.name for p in (tmp_path / "landed/tables/impression_log/_spark_metadata").iterdir() if p.name.isdigit()]
+    assert sorted(batches) == ["0", "1"]
