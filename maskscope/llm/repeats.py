@@ -7,8 +7,9 @@ the short strings inside it, so equal strings always meet under one anchor:
 1. Documents are grouped into blocks, and each block lists its anchors.
 2. Anchors found in one document only are dropped; most text ends here.
 3. Blocks send the text around the other anchors, each passage once, to shards.
-4. A shard sorts all suffixes of its passages, finds equal strings from their
-   common prefixes, and tells each block which strings start in an earlier document.
+4. A shard sorts all suffixes of the passages that differ under one anchor, finds
+   equal strings from their common prefixes, and tells each block which strings
+   start in an earlier document.
 5. Blocks cut the bytes out.
 
 However often a passage is copied, a block sends it once, so neither a shard
@@ -38,6 +39,8 @@ ANCHOR = 16  # bytes hashed for an anchor
 BLOCK_BYTES = 4 << 20
 SUFFIX_BYTES = 2 << 20  # of passages sorted at a time, unless one anchor has more; small enough for a CPU cache
 HASHED_BYTES = 1 << 14  # positions hashed at a time, for the same reason
+MANY_SHARDS = 1 << 8  # beyond that, a shard serves several blocks, as blocks and shards exchange a message per pair
+BLOCKS_PER_SHARD = 4
 CROWD = 1 << 13  # an anchor with more different passages is crowded
 SAMPLED = 16  # one passage in so many, chosen by its bytes, counts for that
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -278,6 +281,17 @@ def earliest_ids(texts: list[bytes], firsts: np.ndarray) -> tuple[np.ndarray, np
     return out, begins
 
 
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    _, where, n = np.unique(keys, return_inverse=True, return_counts=True)
+    return n[where] > 1
+
+
+def shards_for(n_blocks: int) -> int:
+    """How many shards serve so many blocks."""
+    return max(min(n_blocks, MANY_SHARDS), n_blocks // BLOCKS_PER_SHARD)
+
+
 def compare_passages(table: pa.Table) -> pa.Table:
     """Sort a shard's suffixes and tell each block which strings of its passages start in an earlier document."""
     texts, keys = _flat(table, "passages"), _flat(table, "anchors")
@@ -296,11 +310,18 @@ def compare_passages(table: pa.Table) -> pa.Table:
         which = np.array([distinct.setdefault(t, len(distinct)) for t in texts[members]])
         least = np.full(len(distinct), _LATE)
         np.minimum.at(least, which, firsts[members])
-        earliest, begins = earliest_ids(list(distinct), least)
-        strings = n_bytes[members[np.unique(which, return_index=True)[1]]].astype(np.int64) - LENGTH + 1
-        edges = np.stack([begins, begins + strings], axis=1).ravel()
-        edges_in = np.append(earliest, _LATE)
-        low, high = np.minimum.reduceat(edges_in, edges)[::2], np.maximum.reduceat(edges_in, edges)[::2]
+        shown = members[np.unique(which, return_index=True)[1]]
+        strings = n_bytes[shown].astype(np.int64) - LENGTH + 1
+        low, high, begins = least.copy(), least.copy(), np.zeros(len(distinct), np.int64)
+        # A passage alone under its anchor has no string in common with another one.
+        differing = np.flatnonzero(_repeated(keys[shown]))
+        if len(differing):
+            passages = list(distinct)
+            earliest, begins[differing] = earliest_ids([passages[i] for i in differing.tolist()], least[differing])
+            edges = np.stack([begins[differing], begins[differing] + strings[differing]], axis=1).ravel()
+            edges_in = np.append(earliest, _LATE)
+            low[differing] = np.minimum.reduceat(edges_in, edges)[::2]
+            high[differing] = np.maximum.reduceat(edges_in, edges)[::2]
         whole = high[which] < firsts[members]
         rows.append(np.stack([members[whole], np.zeros(whole.sum(), np.int64), strings[which[whole]]], axis=1))
         for i in np.flatnonzero(~whole & (low[which] < firsts[members])):
@@ -388,9 +409,10 @@ def remove_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     changes only where they are compared.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // BLOCK_BYTES + 1
+    n_blocks = size // BLOCK_BYTES + 1
+    n = shards_for(n_blocks)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes().alias("text"))
-    blocks = texts.where("doc_id IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n)))
+    blocks = texts.where("doc_id IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
     listed = blocks.groupBy("block").applyInArrow(lambda t: list_anchors(t, n), _MESSAGE)
     shared = listed.groupBy("shard").applyInArrow(lambda t: find_shared(t, crowd), _MESSAGE).where(F.size("anchors") > 0)
     sent = (
