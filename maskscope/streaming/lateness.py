@@ -11,9 +11,9 @@ with alerts for unusually masked ones; open hours stay in state.
 Lateness is exact per row, not per micro-batch. Files arrive in
 ``ingest_time`` order, so everything in earlier batches arrived earlier and
 is summarised by one carried maximum per table. Inside a batch, the maxima of
-the minutes of arrival, scanned in order, decide almost every row where it
-lies. Only minutes with a row that the minute's own arrivals could make late
-are ordered row by row.
+the minutes of arrival, scanned in order, decide almost every row. Only minutes
+with a row that the minute's own arrivals could make late are ordered by
+instant. Both tables are small, so the rows themselves are judged where they lie.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskscope.functions.flags import MICROS_PER_HOUR, masked_flag, utc_date, utc_hour_start
@@ -32,6 +32,7 @@ from maskscope.streaming.state import BatchState, read_batch_outputs, write_batc
 
 ALLOWANCE_MICROS = 24 * MICROS_PER_HOUR
 MICROS_PER_MINUTE = 60_000_000
+MINUTE = ["source_table", "_minute"]
 
 # Alert thresholds: hours with at least this many events and a masked rate above the limit.
 ALERT_MIN_EVENTS = 200
@@ -48,53 +49,62 @@ def stacked_streams(streams: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def minute_bounds(rows: DataFrame, maxima: DataFrame, allowance_us: int) -> DataFrame:
-    """Per table and minute of arrival: the greatest time before it and up to its end, and whether that leaves rows in doubt."""
-    minute = ["source_table", "_minute"]
+def timed(rows: DataFrame) -> DataFrame:
+    """Add the time (``_t``), the arrival and the minute of arrival as numbers."""
+    arrival = F.unix_micros("ingest_time")
+    return rows.withColumns(
+        {"_t": F.unix_micros("time"), "_arrival": arrival, "_minute": F.floor(arrival / F.lit(MICROS_PER_MINUTE))}
+    )
+
+
+def is_before(newest: str, allowance_us: int) -> Column:
+    """Whether a row's time is more than the allowance before ``newest``."""
+    return F.coalesce(F.col("_t") < F.col(newest) - F.lit(allowance_us), F.lit(False))
+
+
+def newest_by_minute(rows: DataFrame, maxima: DataFrame) -> DataFrame:
+    """Per table and minute of arrival: the greatest time before it and up to its end."""
     so_far = Window.partitionBy("source_table").orderBy("_minute")
-    bounds = (
-        rows.groupBy(*minute)
+    before, through = (F.max("_newest").over(so_far.rowsBetween(Window.unboundedPreceding, end)) for end in (-1, 0))
+    return (
+        rows.groupBy(*MINUTE)
         .agg(F.max("_t").alias("_newest"))
         .join(maxima, "source_table", "left")
-        .select(
-            *minute,
-            F.greatest("max_time_us", F.max("_newest").over(so_far.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-            F.greatest("max_time_us", F.max("_newest").over(so_far.rowsBetween(Window.unboundedPreceding, 0))).alias("_through"),
-        )
-    )
-    late_at_most = F.col("_t") < F.col("_through") - F.lit(allowance_us)
-    late_at_least = F.coalesce(F.col("_t") < F.col("_before") - F.lit(allowance_us), F.lit(False))
-    in_doubt = rows.select(*minute, "_t").join(bounds, minute).where(late_at_most & ~late_at_least).select(*minute).distinct()
-    return bounds.join(in_doubt.withColumn("_in_doubt", F.lit(True)), minute, "left").withColumn(
-        "_in_doubt", F.coalesce("_in_doubt", F.lit(False))
+        .select(*MINUTE, F.greatest("max_time_us", before).alias("_before"), F.greatest("max_time_us", through).alias("_through"))
     )
 
 
-def flag_late(
-    batch: DataFrame, maxima: DataFrame, allowance_us: int = ALLOWANCE_MICROS, held: list[DataFrame] | None = None
-) -> DataFrame:
-    """Add ``is_late`` to the rows of a micro-batch, given each table's maximum time before it.
+def newest_by_instant(rows: DataFrame, minutes: DataFrame, allowance_us: int) -> DataFrame:
+    """The greatest time before each instant of arrival, for minutes whose own arrivals could make a row late."""
+    placed = rows.join(minutes, MINUTE)
+    in_doubt = placed.where(is_before("_through", allowance_us) & ~is_before("_before", allowance_us)).select(*MINUTE).distinct()
+    earlier = Window.partitionBy(*MINUTE).orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.join(in_doubt, MINUTE, "left_semi")
+        .groupBy(*MINUTE, "_arrival", "_before")
+        .agg(F.max("_t").alias("_newest"))
+        .select("source_table", "_arrival", F.greatest("_before", F.max("_newest").over(earlier)).alias("_just_before"))
+    )
 
-    With ``held``, the bounds per minute are persisted and appended to it; the
-    caller releases them once the result has been used.
-    """
-    arrival = F.unix_micros("ingest_time")
-    rows = batch.withColumn("_t", F.unix_micros("time")).withColumn("_minute", F.floor(arrival / F.lit(MICROS_PER_MINUTE)))
-    bounds = minute_bounds(rows, maxima, allowance_us)
-    if held is not None:
-        held.append(bounds.persist())
-    placed = rows.join(bounds, ["source_table", "_minute"])
-    earlier = Window.partitionBy("source_table", "_minute").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    ordered = placed.where("_in_doubt").withColumn("_before", F.greatest("_before", F.max("_t").over(earlier)))
-    late = F.col("_t").isNull() | F.coalesce(F.col("_t") < F.col("_before") - F.lit(allowance_us), F.lit(False))
+
+def judge(rows: DataFrame, minutes: DataFrame, instants: DataFrame, allowance_us: int) -> DataFrame:
+    """Add ``is_late`` to timed rows, given the greatest times before their minutes and instants of arrival."""
     return (
-        placed.where(~F.col("_in_doubt"))
-        .unionByName(ordered)
-        .withColumn("is_late", late)
-        .drop("_minute", "_before", "_through", "_in_doubt")
+        rows.join(minutes, MINUTE)
+        .join(instants, ["source_table", "_arrival"], "left")
+        .withColumn("_before", F.coalesce("_just_before", "_before"))
+        .withColumn("is_late", F.col("_t").isNull() | is_before("_before", allowance_us))
+        .drop("_t", "_arrival", "_minute", "_before", "_through", "_just_before")
     )
 
 
+def flag_late(batch: DataFrame, maxima: DataFrame, allowance_us: int = ALLOWANCE_MICROS) -> DataFrame:
+    """Add ``is_late`` to the rows of a micro-batch, given each table's maximum time before it."""
+    rows = timed(batch)
+    minutes = newest_by_minute(rows, maxima)
+    return judge(rows, minutes, newest_by_instant(rows, minutes, allowance_us), allowance_us)
+
+
 class HourlyMaskedRate:
     """The hourly stream job: final hours, alerts and the late-row quarantine under one folder."""
 
@@ -107,16 +117,25 @@ class HourlyMaskedRate:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         maxima = self.maxima.before(batch_id)
-        rows = batch.persist()
-        held = [rows]
+        held = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            """Keep a result in memory; once it is there, Spark knows its size and joins it accordingly."""
+            held.append(df.persist())
+            df.count()
+            return df
+
         try:
-            flagged = flag_late(rows, maxima, self.allowance_us, held)
-            late = flagged.where("is_late").drop("is_late", "_t")
+            # Only late rows are needed whole; all others are just counted.
+            rows = hold(timed(batch.select("source_table", "time", "ingest_time", masked_flag().alias("is_masked"))))
+            minutes = hold(newest_by_minute(rows, maxima))
+            instants = hold(newest_by_instant(rows, minutes, self.allowance_us))
+            late = judge(timed(batch), minutes, instants, self.allowance_us).where("is_late").drop("is_late")
             write_batch_output(late, f"{self.folder}/quarantine", batch_id, ("source_table",))
 
-            on_time = flagged.where(~F.col("is_late"))
+            on_time = judge(rows, minutes, instants, self.allowance_us).where(~F.col("is_late"))
             counted = on_time.groupBy("source_table", utc_hour_start("time").alias("window_start")).agg(
-                F.count(F.lit(1)).alias("events"), F.count_if(masked_flag()).alias("masked")
+                F.count(F.lit(1)).alias("events"), F.count_if("is_masked").alias("masked")
             )
             hours = (
                 self.open_hours.before(batch_id)
@@ -125,7 +144,7 @@ class HourlyMaskedRate:
                 .agg(F.sum("events").cast("bigint").alias("events"), F.sum("masked").cast("bigint").alias("masked"))
             )
             new_max = (
-                maxima.unionByName(held[-1].select("source_table", F.col("_through").alias("max_time_us")))
+                maxima.unionByName(minutes.select("source_table", F.col("_through").alias("max_time_us")))
                 .groupBy("source_table")
                 .agg(F.max("max_time_us").alias("max_time_us"))
             )

@@ -183,3 +183,15 @@ def test_landing_takes_each_row_once_and_a_delivery_at_a_time(spark, tmp_path):
     assert sum(r["rows"] for r in ingest.landed_rows(spark, paths).collect()) == len(all_rows())
     batches = [p.name for p in (tmp_path / "landed/tables/impression_log/_spark_metadata").iterdir() if p.name.isdigit()]
     assert sorted(batches) == ["0", "1"]
+
+
+@pytest.mark.parametrize("job", [lateness.run_hourly])
+def test_ordered_streams_hold_no_whole_rows_in_memory(spark, tmp_path, monkeypatch, job):
+    feed = Feed(spark, tmp_path / "in")
+    feed.deliver(3)
+    kind, held = type(spark.range(1)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    job(spark, feed.folders, str(tmp_path / "job"))
+    assert held
+    assert not [columns for columns in held if "referrer_url" in columns]
