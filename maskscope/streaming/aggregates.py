@@ -2,8 +2,8 @@
 
 Both are plain streaming aggregations: Spark keeps the running counters per
 key in its checkpointed state store and, in update mode, hands each
-micro-batch the keys that changed with their new totals. Those rows replace
-their keys in a published table (``BatchState``), so readers always see a
+micro-batch the keys that changed with their new totals. Those totals replace
+the old ones in a published table (``BatchState``), so readers always see a
 complete, consistent table, and a rerun batch replaces rather than adds.
 Late rows simply update their old day; nothing is dropped.
 """
@@ -31,7 +31,7 @@ RULE_SCHEMA = "rule_id int, dimension_id string, " + ", ".join(f"{c} bigint" for
 
 
 class PublishedAggregate:
-    """A streaming aggregate whose current totals are published as a table after each batch."""
+    """A streaming aggregate of counters, whose current totals are published as a table after each batch."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: str):
         self.spark = spark
@@ -40,13 +40,12 @@ class PublishedAggregate:
         self.table = BatchState(spark, f"{self.folder}/table", schema)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        previous = self.table.before(batch_id)
-        # Keys may be NULL (a rule's dimension value can be missing), so the
-        # replaced keys are matched null-safely.
-        fresh = changed.select(*[F.col(k).alias(f"_new_{k}") for k in self.keys])
-        same_key = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(fresh[f"_new_{k}"]) for k in self.keys])
-        kept = previous.join(fresh, same_key, "left_anti")
-        self.table.commit(batch_id, kept.unionByName(changed))
+        # Counters only grow, so the larger of a key's old and new total is the
+        # current one. Grouping reads ``changed`` once, which matters: every read
+        # runs the batch's whole aggregation. It also takes NULL keys as equal.
+        totals = self.table.before(batch_id).unionByName(changed).groupBy(*self.keys)
+        counters = [c for c in changed.columns if c not in self.keys]
+        self.table.commit(batch_id, totals.agg(*[F.max(c).alias(c) for c in counters]))
 
     def run(self, aggregate: DataFrame, query_name: str | None = None) -> None:
         """Process every file present now; a later call resumes from the checkpoint."""
