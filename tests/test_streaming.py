@@ -195,3 +195,18 @@ def test_ordered_streams_hold_no_whole_rows_in_memory(spark, tmp_path, monkeypat
     job(spark, feed.folders, str(tmp_path / "job"))
     assert held
     assert not [columns for columns in held if "referrer_url" in columns]
+
+
+def test_publishing_runs_the_aggregation_once(spark, tmp_path):
+    job = aggregates.PublishedAggregate(spark, str(tmp_path / "daily"), ["k"], "k string, n bigint")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for batch_id, totals in enumerate([[("a", 1), (None, 2)], [(None, 5), ("b", 1)]]):
+        job._publish(spark.createDataFrame(totals, "k string, n bigint").mapInArrow(counted, "k string, n bigint"), batch_id)
+    assert {tuple(r) for r in job.current().collect()} == {("a", 1), (None, 5), ("b", 1)}
+    assert read.value == 4
