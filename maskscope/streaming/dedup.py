@@ -44,17 +44,18 @@ def kept_arrivals(
     each round's result is persisted and the loop stops as soon as nothing
     is pending, instead of stacking ``rounds`` copies of the plan. The
     persisted frames are appended to ``held``; the caller releases them once
-    the result has been used.
+    the result has been used. Ids are as many as events, so they are merged
+    where they lie and never collected for a broadcast.
     """
     held = held if held is not None else []
-    pending = arrivals.select(*KEYS, "_i").join(seen, KEYS, "left").withColumnRenamed("kept_us", "_last")
+    pending = arrivals.select(*KEYS, "_i").join(seen.hint("merge"), KEYS, "left").withColumnRenamed("kept_us", "_last")
     kept = []
     for _ in range(rounds):
         eligible = pending.where(F.col("_last").isNull() | (F.col("_i") - F.col("_last") > F.lit(memory_us)))
         nxt = eligible.groupBy(*KEYS).agg(F.min("_i").alias("_k")).persist()
         kept.append(nxt)
         pending = (
-            pending.join(nxt, KEYS)
+            pending.join(nxt.hint("merge"), KEYS)
             .where(F.col("_i") > F.col("_k"))
             .select(*KEYS, "_i", F.col("_k").alias("_last"))
             .persist()
@@ -78,16 +79,18 @@ class StreamDedup:
         self.seen = BatchState(spark, f"{self.folder}/state/seen", SEEN_SCHEMA)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_i", F.unix_micros("ingest_time")).persist()
+        arrived = batch.withColumn("_i", F.unix_micros("ingest_time"))
+        # Ids and instants decide what is kept; whole rows are read once, to be written.
+        rows = arrived.select(*KEYS, "_i").persist()
         held: list[DataFrame] = []
         try:
             span = rows.agg((F.max("_i") - F.min("_i")).alias("span")).first()["span"]
             rounds = 1 if span is None else int(span // self.memory_us) + 1
-            # One row per arrival instant of an id: the first met at that instant.
-            arrivals = rows.dropDuplicates([*KEYS, "_i"])
             seen = self.seen.before(batch_id)
-            keep = kept_arrivals(arrivals, seen, self.memory_us, rounds, held).persist()
-            kept_rows = arrivals.join(keep, [*KEYS, "_i"], "left_semi")
+            keep = kept_arrivals(rows.distinct(), seen, self.memory_us, rounds, held).persist()
+            # One row per arrival instant of an id: the first met at that instant.
+            instant = [*KEYS, "_i"]
+            kept_rows = arrived.join(keep.hint("merge"), instant, "left_semi").dropDuplicates(instant)
             write_batch_output(kept_rows.drop("_i"), f"{self.folder}/kept", batch_id, ("source_table",))
 
             tally_in = rows.groupBy("source_table").agg(F.count(F.lit(1)).alias("rows_in"))

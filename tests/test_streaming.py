@@ -185,7 +185,7 @@ def test_landing_takes_each_row_once_and_a_delivery_at_a_time(spark, tmp_path):
     assert sorted(batches) == ["0", "1"]
 
 
-@pytest.mark.parametrize("job", [lateness.run_hourly])
+@pytest.mark.parametrize("job", [lateness.run_hourly, dedup.run_dedup])
 def test_ordered_streams_hold_no_whole_rows_in_memory(spark, tmp_path, monkeypatch, job):
     feed = Feed(spark, tmp_path / "in")
     feed.deliver(3)
@@ -210,3 +210,14 @@ def test_publishing_runs_the_aggregation_once(spark, tmp_path):
         job._publish(spark.createDataFrame(totals, "k string, n bigint").mapInArrow(counted, "k string, n bigint"), batch_id)
     assert {tuple(r) for r in job.current().collect()} == {("a", 1), (None, 5), ("b", 1)}
     assert read.value == 4
+
+
+def test_dedup_never_broadcasts_ids(spark):
+    arrivals = spark.createDataFrame([("click_log", 1, 5), ("click_log", 1, 90), ("click_log", 2, 7)], "source_table string, event_id long, _i long")
+    seen = spark.createDataFrame([("click_log", 2, 1)], dedup.SEEN_SCHEMA)
+    held = []
+    kept = dedup.kept_arrivals(arrivals, seen, 50, 2, held)
+    assert {(r["event_id"], r["_i"]) for r in kept.collect()} == {(1, 5), (1, 90)}
+    assert "Broadcast" not in kept._jdf.queryExecution().toString()
+    for df in held:
+        df.unpersist()
