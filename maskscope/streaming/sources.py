@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from maskscope.plans.stores import check_schema
 from maskscope.sources.tables import EVENT_SCHEMAS
@@ -34,6 +35,22 @@ def event_streams(spark: SparkSession, folders: Mapping[str, str], files_per_tri
     return {t: event_stream(spark, f, t, files_per_trigger) for t, f in folders.items()}
 
 
+@contextmanager
+def at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let streams that first start inside keep their state in ``most`` partitions at most.
+
+    A stream takes the number from the session as it starts, and from its
+    checkpoint ever after, so the session gets its own setting back at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(key)
+    spark.conf.set(key, min(int(own), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, own)
+
+
 def run_to_end(writer, query_name: str | None = None) -> None:
     """Run a stream writer over every file present now, then stop (``availableNow``)."""
     run_all_to_end({query_name: writer})
@@ -41,9 +58,15 @@ def run_to_end(writer, query_name: str | None = None) -> None:
 
 def run_all_to_end(writers: Mapping[str | None, DataStreamWriter]) -> None:
     """Run stream writers by query name side by side, each over every file present now."""
-    queries = [
-        (writer.queryName(name) if name else writer).trigger(availableNow=True).start() for name, writer in writers.items()
-    ]
+    await_all([start_to_end(writer, name) for name, writer in writers.items()])
+
+
+def start_to_end(writer: DataStreamWriter, query_name: str | None = None) -> StreamingQuery:
+    """Start a stream writer that stops by itself after every file present now."""
+    return (writer.queryName(query_name) if query_name else writer).trigger(availableNow=True).start()
+
+
+def await_all(queries: Iterable[StreamingQuery]) -> None:
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:

@@ -212,6 +212,22 @@ def test_publishing_runs_the_aggregation_once(spark, tmp_path):
     assert read.value == 4
 
 
+def test_state_of_totals_stays_small_when_the_session_shuffles_widely(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "in")
+    feed.deliver(3)
+    key = "spark.sql.shuffle.partitions"
+    own, wide = spark.conf.get(key), str(aggregates.STATE_PARTITIONS + 8)
+    spark.conf.set(key, wide)
+    try:
+        got = aggregates.stream_daily_overview(spark, feed.folders, str(tmp_path / "daily"))
+        assert sum(r["events"] for r in got.collect()) == len([r for r in all_rows() if r["time"]])
+        assert spark.conf.get(key) == wide
+    finally:
+        spark.conf.set(key, own)
+    partitions = [p for p in (tmp_path / "daily/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) == aggregates.STATE_PARTITIONS
+
+
 def test_dedup_never_broadcasts_ids(spark):
     arrivals = spark.createDataFrame([("click_log", 1, 5), ("click_log", 1, 90), ("click_log", 2, 7)], "source_table string, event_id long, _i long")
     seen = spark.createDataFrame([("click_log", 2, 1)], dedup.SEEN_SCHEMA)
