@@ -38,29 +38,35 @@ def kept_arrivals(
 ) -> DataFrame:
     """(table, event id, arrival) of the arrivals to keep, given the ids remembered before.
 
-    ``arrivals`` holds one row per distinct (table, event id, ``_i``) instant.
-    Each round keeps, per id, the first arrival past the memory of the last
-    kept one; the ids still pending shrink fast (most ids arrive once), so
-    each round's result is persisted and the loop stops as soon as nothing
-    is pending, instead of stacking ``rounds`` copies of the plan. The
-    persisted frames are appended to ``held``; the caller releases them once
-    the result has been used. Ids are as many as events, so they are merged
-    where they lie and never collected for a broadcast.
+    ``arrivals`` holds one row per distinct (table, event id, ``_i``) instant
+    and is read twice, so the caller should have persisted it. Each round
+    keeps, per id, the first arrival past the memory of the last kept one; the
+    ids still pending shrink fast (most ids arrive once), so each round's
+    result is persisted and the loop stops as soon as nothing is pending,
+    instead of stacking ``rounds`` copies of the plan. The persisted frames are
+    appended to ``held``; the caller releases them once the result has been
+    used. Ids are as many as events, so they are merged where they lie and
+    never collected for a broadcast.
     """
     held = held if held is not None else []
-    pending = arrivals.select(*KEYS, "_i").join(seen.hint("merge"), KEYS, "left").withColumnRenamed("kept_us", "_last")
+    waiting = arrivals.select(*KEYS, "_i")
+    pending = waiting.join(seen.hint("merge"), KEYS, "left").withColumnRenamed("kept_us", "_last")
     kept = []
-    for _ in range(rounds):
+    for later_rounds in reversed(range(rounds)):
         eligible = pending.where(F.col("_last").isNull() | (F.col("_i") - F.col("_last") > F.lit(memory_us)))
         nxt = eligible.groupBy(*KEYS).agg(F.min("_i").alias("_k")).persist()
         kept.append(nxt)
-        pending = (
-            pending.join(nxt.hint("merge"), KEYS)
+        held.append(nxt)
+        if not later_rounds:
+            break
+        # An id that waits on has just been kept, so the ids remembered before aren't joined again.
+        waiting = pending = (
+            waiting.join(nxt.hint("merge"), KEYS)
             .where(F.col("_i") > F.col("_k"))
             .select(*KEYS, "_i", F.col("_k").alias("_last"))
             .persist()
         )
-        held += [nxt, pending]
+        held.append(pending)
         if pending.isEmpty():
             break
     out = kept[0]
@@ -80,23 +86,28 @@ class StreamDedup:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumn("_i", F.unix_micros("ingest_time"))
+        instant = [*KEYS, "_i"]
         # Ids and instants decide what is kept; whole rows are read once, to be written.
-        rows = arrived.select(*KEYS, "_i").persist()
-        held: list[DataFrame] = []
+        # Every later step goes by id, so the instants are dealt out by id once.
+        arrivals = arrived.groupBy(*instant).agg(F.count(F.lit(1)).alias("rows")).repartition(*KEYS).persist()
+        tables = (
+            arrivals.groupBy("source_table")
+            .agg(F.sum("rows").alias("rows_in"), F.min("_i").alias("_oldest"), F.max("_i").alias("_newest"))
+            .persist()
+        )
+        held = [arrivals, tables]
         try:
-            span = rows.agg((F.max("_i") - F.min("_i")).alias("span")).first()["span"]
+            span = tables.agg((F.max("_newest") - F.min("_oldest")).alias("span")).first()["span"]
             rounds = 1 if span is None else int(span // self.memory_us) + 1
             seen = self.seen.before(batch_id)
-            keep = kept_arrivals(rows.distinct(), seen, self.memory_us, rounds, held).persist()
+            keep = kept_arrivals(arrivals, seen, self.memory_us, rounds, held)
             # One row per arrival instant of an id: the first met at that instant.
-            instant = [*KEYS, "_i"]
             kept_rows = arrived.join(keep.hint("merge"), instant, "left_semi").dropDuplicates(instant)
             write_batch_output(kept_rows.drop("_i"), f"{self.folder}/kept", batch_id, ("source_table",))
 
-            tally_in = rows.groupBy("source_table").agg(F.count(F.lit(1)).alias("rows_in"))
             tally_kept = keep.groupBy("source_table").agg(F.count(F.lit(1)).alias("rows_kept"))
             write_batch_output(
-                tally_in.join(tally_kept, "source_table", "left").select(
+                tables.join(tally_kept, "source_table", "left").select(
                     "source_table", "rows_in", F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept")
                 ),
                 f"{self.folder}/summary",
@@ -105,21 +116,18 @@ class StreamDedup:
 
             # Remember the latest kept arrival per id; forget ids whose memory
             # ended before the newest arrival of their table in this batch.
-            newest = rows.groupBy("source_table").agg(F.max("_i").alias("_newest"))
             remembered = (
                 seen.unionByName(keep.select(*KEYS, F.col("_i").alias("kept_us")))
                 .groupBy(*KEYS)
                 .agg(F.max("kept_us").alias("kept_us"))
-                .join(newest, "source_table", "left")
+                .join(tables.select("source_table", "_newest"), "source_table", "left")
                 .where(F.col("_newest").isNull() | (F.col("kept_us") + F.lit(self.memory_us) >= F.col("_newest")))
                 .drop("_newest")
             )
             self.seen.commit(batch_id, remembered)
-            keep.unpersist()
         finally:
             for df in held:
                 df.unpersist()
-            rows.unpersist()
 
     def run(self, streams: Mapping[str, DataFrame]) -> None:
         writer = stacked_streams(streams).writeStream.option(

@@ -237,3 +237,36 @@ def test_dedup_never_broadcasts_ids(spark):
     assert "Broadcast" not in kept._jdf.queryExecution().toString()
     for df in held:
         df.unpersist()
+
+
+def test_dedup_joins_remembered_ids_once(spark):
+    arrivals = spark.createDataFrame([("click_log", 1, 5), ("click_log", 1, 90), ("click_log", 2, 7)], "source_table string, event_id long, _i long")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    seen = spark.createDataFrame([("click_log", 2, 1), ("click_log", 3, 2)], dedup.SEEN_SCHEMA).mapInArrow(counted, dedup.SEEN_SCHEMA)
+    held = []
+    kept = dedup.kept_arrivals(arrivals, seen, 50, 2, held)
+    assert {(r["event_id"], r["_i"]) for r in kept.collect()} == {(1, 5), (1, 90)}
+    assert read.value == 2
+    for df in held:
+        df.unpersist()
+
+
+def test_dedup_counts_rows_without_id_or_arrival_but_writes_none(spark, tmp_path):
+    # Made-up clicks: two without an id, a repeated one without an arrival time, a repeated whole one.
+    rows = [
+        dict(event_id=None, ingest_time="2024-03-08 10:00"),
+        dict(event_id=None, ingest_time="2024-03-08 11:00"),
+        *[dict(event_id=5, ingest_time=None)] * 2,
+        *[dict(event_id=6, ingest_time="2024-03-08 12:00")] * 2,
+    ]
+    folder = str(tmp_path / "click_log")
+    events_frame(spark, "click_log", rows).write.parquet(folder)
+    job = dedup.run_dedup(spark, {"click_log": folder}, str(tmp_path / "dedup"))
+    assert [tuple(r) for r in job.summary().collect()] == [("click_log", 6, 3)]
+    assert [r["event_id"] for r in job.kept("click_log").collect()] == [6]
