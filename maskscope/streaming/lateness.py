@@ -13,7 +13,8 @@ Lateness is exact per row, not per micro-batch. Files arrive in
 is summarised by one carried maximum per table. Inside a batch, the maxima of
 the minutes of arrival, scanned in order, decide almost every row. Only minutes
 with a row that the minute's own arrivals could make late are ordered by
-instant. Both tables are small, so the rows themselves are judged where they lie.
+instant. And only rows that took about as long as the allowance to arrive can be
+late at all; the others are counted without being compared with anything.
 """
 
 from __future__ import annotations
@@ -74,13 +75,26 @@ def newest_by_minute(rows: DataFrame, maxima: DataFrame) -> DataFrame:
     )
 
 
-def newest_by_instant(rows: DataFrame, minutes: DataFrame, allowance_us: int) -> DataFrame:
-    """The greatest time before each instant of arrival, for minutes whose own arrivals could make a row late."""
-    placed = rows.join(minutes, MINUTE)
-    in_doubt = placed.where(is_before("_through", allowance_us) & ~is_before("_before", allowance_us)).select(*MINUTE).distinct()
+def may_be_late(minutes: DataFrame, allowance_us: int) -> Column:
+    """Whether a timed row can be late: its delay exceeds the allowance, less what the newest time is ahead of arrival at most.
+
+    Times are hardly ever ahead of arrival. A clock that is makes more rows pass, never fewer than are late.
+    """
+    ahead = minutes.agg(F.max(F.col("_through") - F.col("_minute") * F.lit(MICROS_PER_MINUTE))).first()[0]
+    return F.col("_t").isNull() | (F.col("_t") < F.col("_arrival") + F.lit((ahead or 0) - allowance_us))
+
+
+def newest_by_instant(rows: DataFrame, suspects: DataFrame, minutes: DataFrame, allowance_us: int) -> DataFrame:
+    """The greatest time before each instant of arrival, for minutes whose own arrivals could make a suspect late."""
+    in_doubt = (
+        suspects.join(minutes, MINUTE)
+        .where(is_before("_through", allowance_us) & ~is_before("_before", allowance_us))
+        .select(*MINUTE, "_before")
+        .distinct()
+    )
     earlier = Window.partitionBy(*MINUTE).orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        placed.join(in_doubt, MINUTE, "left_semi")
+        rows.join(in_doubt, MINUTE)
         .groupBy(*MINUTE, "_arrival", "_before")
         .agg(F.max("_t").alias("_newest"))
         .select("source_table", "_arrival", F.greatest("_before", F.max("_newest").over(earlier)).alias("_just_before"))
@@ -102,7 +116,7 @@ def flag_late(batch: DataFrame, maxima: DataFrame, allowance_us: int = ALLOWANCE
     """Add ``is_late`` to the rows of a micro-batch, given each table's maximum time before it."""
     rows = timed(batch)
     minutes = newest_by_minute(rows, maxima)
-    return judge(rows, minutes, newest_by_instant(rows, minutes, allowance_us), allowance_us)
+    return judge(rows, minutes, newest_by_instant(rows, rows, minutes, allowance_us), allowance_us)
 
 
 class HourlyMaskedRate:
@@ -129,11 +143,14 @@ class HourlyMaskedRate:
             # Only late rows are needed whole; all others are just counted.
             rows = hold(timed(batch.select("source_table", "time", "ingest_time", masked_flag().alias("is_masked"))))
             minutes = hold(newest_by_minute(rows, maxima))
-            instants = hold(newest_by_instant(rows, minutes, self.allowance_us))
-            late = judge(timed(batch), minutes, instants, self.allowance_us).where("is_late").drop("is_late")
+            suspect = may_be_late(minutes, self.allowance_us)
+            suspects = rows.where(suspect)
+            instants = hold(newest_by_instant(rows, suspects, minutes, self.allowance_us))
+            late = judge(timed(batch).where(suspect), minutes, instants, self.allowance_us).where("is_late").drop("is_late")
             write_batch_output(late, f"{self.folder}/quarantine", batch_id, ("source_table",))
 
-            on_time = judge(rows, minutes, instants, self.allowance_us).where(~F.col("is_late"))
+            cleared = judge(suspects, minutes, instants, self.allowance_us).where(~F.col("is_late")).drop("is_late")
+            on_time = rows.where(~suspect).select(cleared.columns).unionByName(cleared)
             counted = on_time.groupBy("source_table", utc_hour_start("time").alias("window_start")).agg(
                 F.count(F.lit(1)).alias("events"), F.count_if("is_masked").alias("masked")
             )

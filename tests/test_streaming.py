@@ -270,3 +270,32 @@ def test_dedup_counts_rows_without_id_or_arrival_but_writes_none(spark, tmp_path
     job = dedup.run_dedup(spark, {"click_log": folder}, str(tmp_path / "dedup"))
     assert [tuple(r) for r in job.summary().collect()] == [("click_log", 6, 3)]
     assert [r["event_id"] for r in job.kept("click_log").collect()] == [6]
+
+
+def test_only_long_delayed_rows_are_compared_with_newer_ones(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path / "in")
+    feed.deliver(3)
+    judge, compared = lateness.judge, []
+    monkeypatch.setattr(lateness, "judge", lambda rows, *rest: compared.append(rows.count()) or judge(rows, *rest))
+    job = lateness.run_hourly(spark, feed.folders, str(tmp_path / "hourly"))
+    late, _ = brute_force_lateness(all_rows())
+    assert job.quarantine("impression_log").count() == len(late) == 3
+    # Once to set late rows apart, once to count the others; a row exactly 24 hours old on arrival needs no comparison.
+    assert compared == [3, 3]
+
+
+def test_a_clock_ahead_makes_prompt_rows_late(spark, tmp_path):
+    # Made-up clicks: the second one's clock is three days ahead; the last one has no arrival time and is left out.
+    rows = [
+        dict(event_id=1, time="2024-03-08 10:00", ingest_time="2024-03-08 10:00"),
+        dict(event_id=2, time="2024-03-11 10:00", ingest_time="2024-03-08 10:01"),
+        dict(event_id=3, time="2024-03-08 10:01", ingest_time="2024-03-08 10:02"),
+        dict(event_id=4, time="2024-03-10 11:00", ingest_time="2024-03-08 10:03"),
+    ]
+    late, _ = brute_force_lateness(rows)
+    assert [r["event_id"] for r in late] == [3]
+    folder = str(tmp_path / "click_log")
+    events_frame(spark, "click_log", [*rows, dict(event_id=5, time="2024-03-08 10:00", ingest_time=None)]).write.parquet(folder)
+    job = lateness.run_hourly(spark, {"click_log": folder}, str(tmp_path / "hourly"))
+    assert [r["event_id"] for r in job.quarantine("click_log").collect()] == [3]
+    assert sum(r["events"] for r in job.final_hours().collect()) == 3
